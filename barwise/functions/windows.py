@@ -18,6 +18,18 @@ KEY = "symbol"
 TIME = "date"
 
 
+def spread_by_key(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Hash-partition rows by key into ``spark.sql.shuffle.partitions`` parts.
+
+    Used before grouped pandas functions whose work per group is heavy (model
+    fits): an explicit partition count is not coalesced by adaptive
+    execution, so groups stay spread over all task slots, and the grouping
+    that follows reuses this partitioning without another exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def series_window(keys: Sequence[str] = (KEY,), time: str = TIME) -> WindowSpec:
     """Rows of one series in time order."""
     return Window.partitionBy(*keys).orderBy(time)

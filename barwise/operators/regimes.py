@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.windows import KEY, TIME, running, series_window, whole
+from barwise.functions.windows import KEY, TIME, running, series_window, spread_by_key, whole
 from barwise.session import checkpoint_root
 
 # The four regime features (default) and the names of ranked regimes.
@@ -222,8 +222,7 @@ def fit_regime_model(z: DataFrame, zcols: Sequence[str], k: int = 3, seed: int =
             "size": [int(sizes[j]) for j in order],
         })
 
-    return (z.select(KEY, TIME, rank_by, *zcols)
-            .groupBy(KEY).applyInPandas(fit, MODEL_SCHEMA))
+    return spread_by_key(z.select(KEY, TIME, rank_by, *zcols)).groupBy(KEY).applyInPandas(fit, MODEL_SCHEMA)
 
 
 def assign_fitted(df: DataFrame, model: DataFrame, zcols: Sequence[str],
@@ -296,7 +295,7 @@ def exact_silhouette(df: DataFrame, zcols: Sequence[str], cluster: str = "cluste
                              "clusters": [len(np.unique(labels))] if len(pdf) else [],
                              "silhouette": [val] if len(pdf) else []})
 
-    return df.select(KEY, cluster, *zcols).groupBy(KEY).applyInPandas(score, SILHOUETTE_SCHEMA)
+    return spread_by_key(df.select(KEY, cluster, *zcols)).groupBy(KEY).applyInPandas(score, SILHOUETTE_SCHEMA)
 
 
 def approx_silhouette(df: DataFrame, zcols: Sequence[str], cluster: str = "cluster",

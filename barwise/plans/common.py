@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.functions.windows import spread_by_key
 from barwise.session import table_path
 from barwise.sources.raw_bars import clean_bars
 
@@ -14,5 +15,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean bars of every symbol from the vendor downloads."""
-    return clean_bars(read_table(spark, tables_dir, "raw_bars"))
+    """Clean bars of every symbol, hash-partitioned by symbol.
+
+    Cleaning aggregates on ``(ticker, bar_date)``, which spreads even a
+    heavily re-downloaded symbol over many tasks.  The clean bars (at most
+    one per symbol and day) are then partitioned by symbol once; every
+    series window, per-symbol aggregate and ``(symbol, date)`` join that
+    follows reuses this partitioning instead of shuffling again.
+    """
+    return spread_by_key(clean_bars(read_table(spark, tables_dir, "raw_bars")))

@@ -101,6 +101,12 @@ def assert_frames_match(actual, expected: pd.DataFrame, key, rel: float = 1e-9,
             continue
         for c in expected.columns:
             a, e = _norm(g[c]), _norm(r[c])
+            if hasattr(a, "__len__") and not isinstance(a, str) and hasattr(e, "__len__"):
+                a, e = list(a), list(e)
+                if len(a) != len(e) or not all(math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol)
+                                               for x, y in zip(a, e)):
+                    bad.append((k, c, a, e))
+                continue
             if isinstance(a, float) or isinstance(e, float):
                 if a is None or e is None:
                     if not (a is None and e is None):
