@@ -181,8 +181,10 @@ def classification_report(predictions: DataFrame, keys: Sequence[str] = (KEY,))
     extra = totals.select(*keys, F.explode(F.array(
         F.struct(F.lit("accuracy").alias("label"), null.alias("precision"), null.alias("recall"),
                  (F.col("hits") / F.col("rows")).alias("f1"), F.col("rows").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("rows")),
-        F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("rows")))).alias("e"))
+        F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"), F.col("mr").alias("recall"),
+                 F.col("mf").alias("f1"), F.col("rows").alias("support")),
+        F.struct(F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"), F.col("wr").alias("recall"),
+                 F.col("wf").alias("f1"), F.col("rows").alias("support")))).alias("e"))
     extra = extra.select(*keys, "e.label", "e.precision", "e.recall", "e.f1",
                          F.col("e.support").cast("bigint").alias("support"))
     return class_rows.unionByName(extra)

@@ -407,3 +407,94 @@ def config_sweep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    risk_free=F.col("risk_free_rate"),
                                    bars_per_year=F.col("bars_per_year"),
                                    params=("initial_capital", "risk_free_rate", "bars_per_year"))
+
+
+# Default allocation as a DuckDB list of structs.
+_DEFAULT_ALLOCATION_SQL = ("[{'regime_label': 'Bull', 'fraction': 1.0::DOUBLE}, "
+                           "{'regime_label': 'Sideways', 'fraction': 0.5::DOUBLE}, "
+                           "{'regime_label': 'Bear', 'fraction': 0.0::DOUBLE}]")
+
+CONFIG_SWEEP_SQL = f"""
+WITH st AS (
+  SELECT symbol, date, return_1d, regime_label, signal FROM ({STAND_IN_RESULTS_SQL})
+), cfg AS (
+  SELECT config_id, ticker, start_date, end_date, allow_short, bear_exit, cost_per_trade,
+         confirmation_bars, initial_capital, bars_per_year, risk_free_rate,
+         coalesce(allocation, {_DEFAULT_ALLOCATION_SQL}) AS allocation
+  FROM run_configs
+), sel AS (
+  SELECT c.*, st.symbol, st.date, st.return_1d, st.regime_label, st.signal
+  FROM cfg c JOIN st ON (c.ticker IS NULL OR c.ticker = st.symbol)
+   AND st.date >= c.start_date AND (c.end_date IS NULL OR st.date < c.end_date)
+), f AS (
+  SELECT *, last_value(signal IGNORE NULLS) OVER (PARTITION BY config_id, symbol ORDER BY date
+                                                  ROWS UNBOUNDED PRECEDING) AS filled
+  FROM sel
+), g AS (
+  SELECT *, CASE WHEN filled IS NOT DISTINCT FROM lag(filled) OVER (PARTITION BY config_id, symbol ORDER BY date)
+                 THEN 0 ELSE 1 END AS new_run
+  FROM f
+), h AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY config_id, symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS run
+  FROM g
+), c AS (
+  SELECT *,
+    CASE WHEN confirmation_bars <= 1 THEN filled
+         WHEN filled IS NOT NULL AND row_number() OVER (PARTITION BY config_id, symbol, run ORDER BY date) >= confirmation_bars
+         THEN filled ELSE 0 END AS confirmed,
+    coalesce(list_extract(list_filter(allocation, lambda e: e.regime_label = regime_label), -1).fraction, 0.0) AS factor
+  FROM h
+), p AS (
+  SELECT *, CASE WHEN bear_exit AND regime_label = 'Bear' THEN CAST(0 AS DOUBLE)
+                 ELSE coalesce(CASE WHEN allow_short THEN confirmed * factor ELSE greatest(confirmed * factor, 0.0) END, 0.0)
+            END AS position
+  FROM c
+), tc AS (
+  SELECT *, coalesce(abs(position - lag(position) OVER w) * cost_per_trade, 0.0) AS trade_cost
+  FROM p WINDOW w AS (PARTITION BY config_id, symbol ORDER BY date)
+), sr AS (
+  SELECT *, coalesce(lag(position) OVER w * return_1d - coalesce(lag(trade_cost) OVER w, 0.0), 0.0) AS strategy_return
+  FROM tc WINDOW w AS (PARTITION BY config_id, symbol ORDER BY date)
+), eq AS (
+  SELECT *, initial_capital * product(1 + strategy_return) OVER w AS equity_curve,
+            initial_capital * product(1 + coalesce(return_1d, 0)) OVER w AS buy_hold_curve
+  FROM sr WINDOW w AS (PARTITION BY config_id, symbol ORDER BY date ROWS UNBOUNDED PRECEDING)
+), res AS (
+  SELECT *,
+    (equity_curve - max(equity_curve) OVER w) / max(equity_curve) OVER w AS dd_s,
+    (buy_hold_curve - max(buy_hold_curve) OVER w) / max(buy_hold_curve) OVER w AS dd_b
+  FROM eq WINDOW w AS (PARTITION BY config_id, symbol ORDER BY date ROWS UNBOUNDED PRECEDING)
+), a AS (
+  SELECT config_id, symbol,
+    arg_max(equity_curve, date) / any_value(initial_capital) - 1 AS tr_s,
+    arg_max(buy_hold_curve, date) / any_value(initial_capital) - 1 AS tr_b,
+    CASE WHEN count(strategy_return) = 0 THEN 0.0 WHEN product(1 + strategy_return) < 0 THEN NULL
+         ELSE pow(product(1 + strategy_return), CAST(any_value(bars_per_year) AS DOUBLE) / count(strategy_return)) - 1 END AS ar_s,
+    CASE WHEN count(return_1d) = 0 THEN 0.0 WHEN product(1 + return_1d) < 0 THEN NULL
+         ELSE pow(product(1 + return_1d), CAST(any_value(bars_per_year) AS DOUBLE) / count(return_1d)) - 1 END AS ar_b,
+    CASE WHEN count(strategy_return) < 2 THEN NULL WHEN stddev_samp(strategy_return) = 0 THEN 0.0
+         ELSE sqrt(CAST(any_value(bars_per_year) AS DOUBLE))
+              * avg(strategy_return - risk_free_rate / CAST(bars_per_year AS DOUBLE)) / stddev_samp(strategy_return) END AS sh_s,
+    CASE WHEN count(return_1d) < 2 THEN NULL WHEN stddev_samp(return_1d) = 0 THEN 0.0
+         ELSE sqrt(CAST(any_value(bars_per_year) AS DOUBLE))
+              * avg(return_1d - risk_free_rate / CAST(bars_per_year AS DOUBLE)) / stddev_samp(return_1d) END AS sh_b,
+    min(dd_s) AS md_s, min(dd_b) AS md_b,
+    CAST(count(*) FILTER (WHERE strategy_return > 0) AS DOUBLE)
+      / NULLIF(count(*) FILTER (WHERE strategy_return <> 0), 0) AS wr,
+    stddev_samp(strategy_return) * sqrt(CAST(any_value(bars_per_year) AS DOUBLE)) AS vol
+  FROM res GROUP BY config_id, symbol
+)
+SELECT config_id, symbol,
+  round_even(tr_s * 100, 2) AS strategy_total_return_pct,
+  round_even(ar_s * 100, 2) AS strategy_ann_return_pct,
+  round_even(sh_s, 3) AS strategy_sharpe,
+  round_even(CASE WHEN md_s <> 0 THEN ar_s / abs(md_s) END, 3) AS strategy_calmar,
+  round_even(md_s * 100, 2) AS strategy_max_drawdown_pct,
+  round_even(wr * 100, 2) AS strategy_win_rate_pct,
+  round_even(vol * 100, 2) AS strategy_ann_volatility_pct,
+  round_even(tr_b * 100, 2) AS bh_total_return_pct,
+  round_even(ar_b * 100, 2) AS bh_ann_return_pct,
+  round_even(sh_b, 3) AS bh_sharpe,
+  round_even(md_b * 100, 2) AS bh_max_drawdown_pct
+FROM a
+"""
