@@ -72,7 +72,8 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     df = ema(df, g, g + "_s", alpha=1.0 / period, min_periods=period)
     df = ema(df, l, l + "_s", alpha=1.0 / period, min_periods=period)
     gain, loss = F.col(g + "_s"), F.col(l + "_s")
-    df = df.withColumn(out, ratio(gain * 100.0, gain + loss))
+    rsi_value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
+    df = df.withColumn(out, rsi_value)
     return df.drop(g, l, g + "_s", l + "_s")
 
 

@@ -68,7 +68,7 @@ v AS (
 SELECT symbol, date, open, high, low, close, volume,
        return_1d, return_5d, return_21d, vol_21d, vol_63d,
        vol_21d / NULLIF(vol_63d, 0) AS vol_ratio,
-       CASE WHEN i >= 14 THEN 100 * g / NULLIF(g + l, 0) END AS rsi_14,
+       CASE WHEN i >= 14 THEN (CASE WHEN l = 0 AND g > 0 THEN 100.0 ELSE 100 * g / NULLIF(g + l, 0) END) END AS rsi_14,
        roc_10, sma_50, sma_200,
        sma_50 / NULLIF(sma_200, 0) AS sma_ratio_50_200,
        close / NULLIF(sma_50, 0) AS price_to_sma50,

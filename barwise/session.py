@@ -40,15 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     on the SparkContext).  Only when neither is set, as in a local test
     session, a fresh local folder is created and registered.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir:
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        return conf_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="barwise-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

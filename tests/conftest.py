@@ -28,8 +28,10 @@ def tables_dir(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.checkpoint.dir", ckpt)
         .appName("barwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
@@ -38,12 +40,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-    session.sparkContext.setCheckpointDir(ckpt)
-    session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
 
 
