@@ -86,6 +86,20 @@ def ema_block_length(alpha: float) -> int:
     return max(1, int(math.ceil(math.log(1e-18) / math.log(d))))
 
 
+# Block length shared by every EMA whose weights decay within it and whose
+# scale factor d**-L stays far inside the double range.  Sharing one block
+# column lets all EMAs of a plan reuse one sort and one partitioning.
+SHARED_BLOCK = 600
+
+
+def block_length(alpha: float) -> int:
+    need = ema_block_length(alpha)
+    d = 1.0 - alpha
+    if need <= SHARED_BLOCK and d > 0.0 and SHARED_BLOCK * -math.log10(d) < 290:
+        return SHARED_BLOCK
+    return need
+
+
 def ema(df: DataFrame, x: str, out: str, *, alpha: float | None = None,
         span: float | None = None, min_periods: int = 0,
         keys: Sequence[str] = (KEY,), time: str = TIME) -> DataFrame:
@@ -97,19 +111,21 @@ def ema(df: DataFrame, x: str, out: str, *, alpha: float | None = None,
     ``min_periods`` values have entered, are NULL.
 
     A window cannot read its own previous output, so the recurrence is
-    rewritten in closed form.  With ``d = 1 - alpha`` and ``i`` the zero-based
-    count of non-NULL inputs, rows are grouped in blocks of ``L`` rows, where
+    rewritten in closed form.  With ``d = 1 - alpha`` and ``t`` the row
+    position in the series, rows are grouped in blocks of ``L`` rows, where
     ``d**L < 1e-18``:
 
-        u      = x at i = 0, else alpha * x
-        local  = d**j * sum(u * d**-j)   running within the block (j = i mod L)
+        u      = x at the first non-NULL row, else alpha * x (0 for NULL)
+        local  = d**j * sum(u * d**-j)   running within the block (j = t mod L)
         carry  = local at the last row of the previous block, else 0
         y      = local + d**(j + 1) * carry
 
-    Contributions older than one block are below double precision.  The block
-    windows are partitioned by ``keys + block``, which the hash partitioning
-    on ``keys`` already satisfies, so no extra exchange is planned.
-    Interior NULL inputs are not expected; they are skipped.
+    Contributions older than one block are below double precision.  EMAs
+    share one block column, and every window here is ordered by
+    ``(block, time)`` within the series - the same order as ``time`` alone -
+    so a chain of EMAs costs one sort, and the block windows, partitioned by
+    ``keys + block``, reuse the hash partitioning on ``keys``.  Interior NULL
+    inputs are not expected.
     """
     if (alpha is None) == (span is None):
         raise ValueError("give exactly one of alpha or span")
@@ -119,30 +135,34 @@ def ema(df: DataFrame, x: str, out: str, *, alpha: float | None = None,
         raise ValueError("alpha must lie in (0, 1]")
     d = 1.0 - alpha
     keys = list(keys)
-    w = series_window(keys, time)
     xcol = F.col(x)
-    i_col = f"__{out}_i"
-    n_col = f"__{out}_n"
-    df = df.withColumn(n_col, F.count(xcol).over(running(w)))
-    df = df.withColumn(i_col, F.when(xcol.isNotNull(), F.col(n_col) - 1))
     if d == 0.0:
-        y = xcol
-        df = df.withColumn(out, F.when(F.col(n_col) >= max(min_periods, 1), F.last(xcol, ignorenulls=True).over(running(w))))
-        return df.drop(i_col, n_col)
-
-    L = ema_block_length(alpha)
-    b_col, j_col, loc_col = f"__{out}_b", f"__{out}_j", f"__{out}_loc"
-    df = df.withColumn(b_col, F.floor(F.col(i_col) / L)).withColumn(j_col, F.col(i_col) % L)
-    j = F.col(j_col).cast("double")
-    u = F.when(F.col(i_col) == 0, xcol).otherwise(xcol * alpha)
-    wb = Window.partitionBy(*keys, b_col).orderBy(time)
-    local = F.pow(F.lit(d), j) * F.sum(u * F.pow(F.lit(d), -j)).over(running(wb))
-    df = df.withColumn(loc_col, F.when(xcol.isNotNull(), local))
-    carry = F.last(F.when(F.col(j_col) == L - 1, F.col(loc_col)), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
+        n = F.count(xcol).over(running(series_window(keys, time)))
+        return df.withColumn(out, F.when(xcol.isNotNull() & (n >= max(min_periods, 1)), xcol))
+
+    L = block_length(alpha)
+    pos, blk = "__pos", f"__blk{L}"
+    if pos not in df.columns:
+        df = df.withColumn(pos, F.row_number().over(series_window(keys, time)) - 1)
+    if blk not in df.columns:
+        df = df.withColumn(blk, F.floor(F.col(pos) / L))
+    ordered = Window.partitionBy(*keys).orderBy(blk, time)
+    n_col, loc_col = f"__{out}_n", f"__{out}_loc"
+    df = df.withColumn(n_col, F.count(xcol).over(running(ordered)))
+    j = (F.col(pos) % L).cast("double")
+    first = xcol.isNotNull() & (F.col(n_col) == 1)
+    u = F.when(first, xcol).otherwise(F.coalesce(xcol * alpha, F.lit(0.0)))
+    in_block = Window.partitionBy(*keys, blk).orderBy(time)
+    local = F.pow(F.lit(d), j) * F.sum(u * F.pow(F.lit(d), -j)).over(running(in_block))
+    df = df.withColumn(loc_col, local)
+    carry = F.last(F.when(F.col(pos) % L == L - 1, F.col(loc_col)), ignorenulls=True).over(
+        ordered.rowsBetween(Window.unboundedPreceding, -1))
     y = F.col(loc_col) + F.pow(F.lit(d), j + 1.0) * F.coalesce(carry, F.lit(0.0))
-    # Rows without input carry the last value forward only for the count;
-    # they themselves stay NULL, like a NULL input in the recurrence.
     ready = F.col(n_col) >= max(min_periods, 1)
     df = df.withColumn(out, F.when(xcol.isNotNull() & ready, y))
-    return df.drop(i_col, n_col, b_col, j_col, loc_col)
+    return df.drop(n_col, loc_col)
+
+
+def drop_helpers(df: DataFrame) -> DataFrame:
+    """Remove the position and block columns the EMAs share."""
+    return df.drop(*[c for c in df.columns if c == "__pos" or c.startswith("__blk")])

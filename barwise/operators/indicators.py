@@ -17,8 +17,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.windows import (ema, log_ratio, ratio, roll, series_window,
-                                       trailing)
+from barwise.functions.windows import (drop_helpers, ema, log_ratio, ratio, roll,
+                                       series_window, trailing)
 
 SQRT_252 = math.sqrt(252.0)
 
@@ -55,7 +55,8 @@ def volatility_ratio(df: DataFrame) -> DataFrame:
     return df.withColumn("vol_ratio", ratio(F.col("vol_21d"), F.col("vol_63d")))
 
 
-def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None = None) -> DataFrame:
+def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None = None,
+        keep_helpers: bool = False) -> DataFrame:
     """Relative strength index smoothed from the first price change.
 
     Gains and losses of the close difference are each smoothed with
@@ -74,7 +75,8 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     gain, loss = F.col(g + "_s"), F.col(l + "_s")
     rsi_value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
     df = df.withColumn(out, rsi_value)
-    return df.drop(g, l, g + "_s", l + "_s")
+    df = df.drop(g, l, g + "_s", l + "_s")
+    return df if keep_helpers else drop_helpers(df)
 
 
 def rate_of_change(df: DataFrame, n: int = 10, price: str = "close") -> DataFrame:
@@ -101,11 +103,11 @@ def price_to_sma(df: DataFrame, price: str = "close") -> DataFrame:
 
 def ema_of_close(df: DataFrame, span: int = 12, price: str = "close") -> DataFrame:
     """Exponential moving average of the close, seeded with the first close."""
-    return ema(df, price, f"ema_{span}", span=span)
+    return drop_helpers(ema(df, price, f"ema_{span}", span=span))
 
 
 def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
-         price: str = "close") -> DataFrame:
+         price: str = "close", keep_helpers: bool = False) -> DataFrame:
     """MACD line (EMA fast - EMA slow), its EMA signal line and the histogram.
 
     No warm-up mask: all three are 0 at the first bar.
@@ -115,7 +117,8 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
     df = df.withColumn("macd_line", F.col("__ema_fast") - F.col("__ema_slow"))
     df = ema(df, "macd_line", "macd_signal", span=signal)
     df = df.withColumn("macd_hist", F.col("macd_line") - F.col("macd_signal"))
-    return df.drop("__ema_fast", "__ema_slow")
+    df = df.drop("__ema_fast", "__ema_slow")
+    return df if keep_helpers else drop_helpers(df)
 
 
 def volume_zscore(df: DataFrame, n: int = 21, volume: str = "volume") -> DataFrame:
@@ -144,19 +147,24 @@ def forward_target(df: DataFrame, horizon: int = 5, price: str = "close") -> Dat
 
 
 def all_indicators(bars: DataFrame, horizon: int = 5) -> DataFrame:
-    """Every indicator and the forward target on whole series (no row drop)."""
+    """Every indicator and the forward target on whole series (no row drop).
+
+    The date-ordered windows come first and share one sort; the smoothed
+    indicators (RSI, MACD) follow on the shared EMA block order, which costs
+    one more sort for all of them together.
+    """
     df = log_returns(bars)
     df = rolling_volatility(df)
     df = volatility_ratio(df)
-    df = rsi(df)
     df = rate_of_change(df)
     df = moving_averages(df)
     df = sma_ratio(df)
     df = price_to_sma(df)
-    df = macd(df)
     df = volume_zscore(df)
     df = forward_target(df, horizon)
-    return df
+    df = rsi(df, keep_helpers=True)
+    df = macd(df, keep_helpers=True)
+    return drop_helpers(df)
 
 
 def build_features(bars: DataFrame, horizon: int = 5) -> DataFrame:
