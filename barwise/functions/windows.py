@@ -108,8 +108,19 @@ def ema(df: DataFrame, x: str, out: str, *, alpha: float | None = None,
     ``y0 = x0`` at the first non-NULL ``x`` of the series and
     ``y_t = (1 - alpha) * y_(t-1) + alpha * x_t`` afterwards (the unadjusted
     form).  Rows before the first non-NULL value, and rows where fewer than
-    ``min_periods`` values have entered, are NULL.
+    ``min_periods`` values have entered, are NULL.  See :func:`emas`.
+    """
+    if (alpha is None) == (span is None):
+        raise ValueError("give exactly one of alpha or span")
+    if alpha is None:
+        alpha = 2.0 / (span + 1.0)
+    return emas(df, {out: (x, alpha, min_periods)}, keys=keys, time=time)
+
+
+def emas(df: DataFrame, specs: dict, *, keys: Sequence[str] = (KEY,), time: str = TIME) -> DataFrame:
+    """Several exponential moving averages in one pass.
 
+    ``specs`` maps an output column to ``(input column, alpha, min_periods)``.
     A window cannot read its own previous output, so the recurrence is
     rewritten in closed form.  With ``d = 1 - alpha`` and ``t`` the row
     position in the series, rows are grouped in blocks of ``L`` rows, where
@@ -123,44 +134,54 @@ def ema(df: DataFrame, x: str, out: str, *, alpha: float | None = None,
     Contributions older than one block are below double precision.  EMAs
     share one block column, and every window here is ordered by
     ``(block, time)`` within the series - the same order as ``time`` alone -
-    so a chain of EMAs costs one sort, and the block windows, partitioned by
-    ``keys + block``, reuse the hash partitioning on ``keys``.  Interior NULL
-    inputs are not expected.
+    so any number of EMAs costs one sort and three window passes (counts,
+    block sums, carries); the block windows, partitioned by ``keys + block``,
+    reuse the hash partitioning on ``keys``.  Interior NULL inputs are not
+    expected.
     """
-    if (alpha is None) == (span is None):
-        raise ValueError("give exactly one of alpha or span")
-    if alpha is None:
-        alpha = 2.0 / (span + 1.0)
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must lie in (0, 1]")
-    d = 1.0 - alpha
     keys = list(keys)
-    xcol = F.col(x)
-    if d == 0.0:
-        n = F.count(xcol).over(running(series_window(keys, time)))
-        return df.withColumn(out, F.when(xcol.isNotNull() & (n >= max(min_periods, 1)), xcol))
-
-    L = block_length(alpha)
-    pos, blk = "__pos", f"__blk{L}"
+    for out, (x, alpha, _) in specs.items():
+        if not 0.0 < alpha <= 1.0:
+            raise ValueError(f"alpha of {out} must lie in (0, 1]")
+    by_length: dict[int, list] = {}
+    for out, (x, alpha, min_periods) in specs.items():
+        L = 0 if alpha == 1.0 else block_length(alpha)
+        by_length.setdefault(L, []).append((out, x, alpha, min_periods))
+    pos = "__pos"
     if pos not in df.columns:
         df = df.withColumn(pos, F.row_number().over(series_window(keys, time)) - 1)
-    if blk not in df.columns:
-        df = df.withColumn(blk, F.floor(F.col(pos) / L))
-    ordered = Window.partitionBy(*keys).orderBy(blk, time)
-    n_col, loc_col = f"__{out}_n", f"__{out}_loc"
-    df = df.withColumn(n_col, F.count(xcol).over(running(ordered)))
-    j = (F.col(pos) % L).cast("double")
-    first = xcol.isNotNull() & (F.col(n_col) == 1)
-    u = F.when(first, xcol).otherwise(F.coalesce(xcol * alpha, F.lit(0.0)))
-    in_block = Window.partitionBy(*keys, blk).orderBy(time)
-    local = F.pow(F.lit(d), j) * F.sum(u * F.pow(F.lit(d), -j)).over(running(in_block))
-    df = df.withColumn(loc_col, local)
-    carry = F.last(F.when(F.col(pos) % L == L - 1, F.col(loc_col)), ignorenulls=True).over(
-        ordered.rowsBetween(Window.unboundedPreceding, -1))
-    y = F.col(loc_col) + F.pow(F.lit(d), j + 1.0) * F.coalesce(carry, F.lit(0.0))
-    ready = F.col(n_col) >= max(min_periods, 1)
-    df = df.withColumn(out, F.when(xcol.isNotNull() & ready, y))
-    return df.drop(n_col, loc_col)
+    for L, group in sorted(by_length.items()):
+        if L == 0:
+            for out, x, _, min_periods in group:
+                n = F.count(x).over(running(series_window(keys, time)))
+                df = df.withColumn(out, F.when(F.col(x).isNotNull() & (n >= max(min_periods, 1)), F.col(x)))
+            continue
+        blk = f"__blk{L}"
+        if blk not in df.columns:
+            df = df.withColumn(blk, F.floor(F.col(pos) / L))
+        ordered = Window.partitionBy(*keys).orderBy(blk, time)
+        in_block = Window.partitionBy(*keys, blk).orderBy(time)
+        j = (F.col(pos) % L).cast("double")
+        df = df.withColumns({f"__{out}_n": F.count(x).over(running(ordered)) for out, x, _, _ in group})
+        local = {}
+        for out, x, alpha, _ in group:
+            d, xcol = 1.0 - alpha, F.col(x)
+            first = xcol.isNotNull() & (F.col(f"__{out}_n") == 1)
+            u = F.when(first, xcol).otherwise(F.coalesce(xcol * alpha, F.lit(0.0)))
+            local[f"__{out}_loc"] = F.pow(F.lit(d), j) * F.sum(u * F.pow(F.lit(d), -j)).over(running(in_block))
+        df = df.withColumns(local)
+        last_in_block = F.col(pos) % L == L - 1
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        outs = {}
+        for out, x, alpha, min_periods in group:
+            d = 1.0 - alpha
+            carry = F.last(F.when(last_in_block, F.col(f"__{out}_loc")), ignorenulls=True).over(before)
+            y = F.col(f"__{out}_loc") + F.pow(F.lit(d), j + 1.0) * F.coalesce(carry, F.lit(0.0))
+            ready = F.col(f"__{out}_n") >= max(min_periods, 1)
+            outs[out] = F.when(F.col(x).isNotNull() & ready, y)
+        df = df.withColumns(outs)
+        df = df.drop(*[f"__{out}_{s}" for out, *_ in group for s in ("n", "loc")])
+    return df
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.windows import (drop_helpers, ema, log_ratio, ratio, roll,
+from barwise.functions.windows import (drop_helpers, ema, emas, log_ratio, ratio, roll,
                                        series_window, trailing)
 
 SQRT_252 = math.sqrt(252.0)
@@ -70,8 +70,7 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     g, l = f"__{out}_gain", f"__{out}_loss"
     df = df.withColumn(g, F.when(diff.isNotNull(), F.greatest(diff, F.lit(0.0))))
     df = df.withColumn(l, F.when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0))))
-    df = ema(df, g, g + "_s", alpha=1.0 / period, min_periods=period)
-    df = ema(df, l, l + "_s", alpha=1.0 / period, min_periods=period)
+    df = emas(df, {g + "_s": (g, 1.0 / period, period), l + "_s": (l, 1.0 / period, period)})
     gain, loss = F.col(g + "_s"), F.col(l + "_s")
     rsi_value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
     df = df.withColumn(out, rsi_value)
@@ -112,8 +111,7 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
 
     No warm-up mask: all three are 0 at the first bar.
     """
-    df = ema(df, price, "__ema_fast", span=fast)
-    df = ema(df, price, "__ema_slow", span=slow)
+    df = emas(df, {"__ema_fast": (price, 2.0 / (fast + 1.0), 0), "__ema_slow": (price, 2.0 / (slow + 1.0), 0)})
     df = df.withColumn("macd_line", F.col("__ema_fast") - F.col("__ema_slow"))
     df = ema(df, "macd_line", "macd_signal", span=signal)
     df = df.withColumn("macd_hist", F.col("macd_line") - F.col("macd_signal"))
