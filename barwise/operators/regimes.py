@@ -250,7 +250,7 @@ SILHOUETTE_SCHEMA = T.StructType([
 ])
 
 
-def silhouette_values(x: np.ndarray, labels: np.ndarray, block: int = 1024) -> float | None:
+def silhouette_values(x: np.ndarray, labels: np.ndarray, block: int = 256) -> float | None:
     """Mean silhouette with Euclidean distances, computed in row blocks.
 
     Memory stays at ``block x n`` distances; every pair is counted.
@@ -345,8 +345,9 @@ def approx_silhouette(df: DataFrame, zcols: Sequence[str], cluster: str = "clust
         ids, inv = np.unique(refs["c"].to_numpy(), return_inverse=True)
         onehot = np.zeros((len(xr), len(ids)))
         onehot[np.arange(len(xr)), inv] = 1.0
-        d = np.sqrt(np.maximum(((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2), 0.0))
-        sums = d @ onehot
+        sums = np.vstack([
+            np.sqrt(((xq[lo:lo + 256, None, :] - xr[None, :, :]) ** 2).sum(axis=2)) @ onehot
+            for lo in range(0, len(xq), 256)])
         cnt = onehot.sum(axis=0)
         nq, nk = sums.shape
         return pd.DataFrame({
