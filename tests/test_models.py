@@ -165,3 +165,12 @@ def test_predict_signals_cover_labelled_rows(spark):
     assert len(sig) == len(labelled)
     assert set(sig.signal.dropna()) <= {-1, 0, 1}
     assert isinstance(sig, pd.DataFrame)
+
+
+def test_out_of_fold_backtest_trades_only_test_rows(spark):
+    from barwise.plans.strategy import out_of_fold_backtest
+    td = tables_dir("sf0.001")
+    report = out_of_fold_backtest(spark, td, n_trees=10).toPandas()
+    folds = pm.walk_forward_folds(spark, td).toPandas()
+    assert set(report.symbol) == set(folds.symbol)
+    assert report.strategy_max_drawdown_pct.le(0).all() and report.bh_max_drawdown_pct.le(0).all()
