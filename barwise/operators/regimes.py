@@ -93,7 +93,7 @@ def regime_names(n: int, names: Sequence[str] = REGIME_NAMES) -> list[str]:
 
 def label_of(regime: Column, names: Sequence[str] = REGIME_NAMES) -> Column:
     """Regime number to name (0 -> first name, ...)."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), regime + 1)
+    return F.try_element_at(F.array(*[F.lit(n) for n in names]), regime + 1)
 
 
 def rank_regimes(df: DataFrame, cluster: str = "cluster", rank_by: str = "return_1d",
