@@ -145,7 +145,7 @@ def regime_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_regime_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silhouette of each symbol's ranked regimes from bounded reference samples."""
+    """Silhouette of each symbol's ranked regimes estimated from a bounded sample of query points."""
     return rg.approx_silhouette(ranked_stand_in_regimes(spark, tables_dir), Z_COLUMNS, "regime")
 
 
