@@ -37,8 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the directory already set
-    on the SparkContext).  Only when neither is set, as in a local test
-    session, a fresh local folder is created and registered.
+    on the SparkContext).  Only when neither is set and the session runs in
+    local mode, as in a test, a fresh local folder is created and
+    registered; a cluster session without a shared folder is an error,
+    because executors could not read each other's checkpoints.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
@@ -47,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="barwise-")
     spark.sparkContext.setCheckpointDir(local)
     return local
