@@ -130,6 +130,23 @@ def test_walk_forward_models_see_only_earlier_rows(spark):
     assert acc.accuracy.mean() > 0.6
 
 
+def test_parallel_fold_fits_equal_direct_fits(spark):
+    m = planted_matrix(spark, 130)
+    got = md.fit_and_validate(m, k=5, n_trees=8).toPandas()
+    pdf = m.where(F.col("symbol") == "AAA").toPandas().sort_values("date").reset_index(drop=True)
+    x, y = np.stack(pdf.features.to_numpy()), pdf.target.to_numpy()
+    mine = got[got.symbol == "AAA"].sort_values("date").reset_index(drop=True)
+    assert len(mine) == len(pdf)
+    refit = md.fit_model(x, y, n_trees=8).predict(x)
+    assert (mine.prediction.to_numpy() == refit).all()
+    n, mm = len(pdf), len(pdf) // 6
+    lo = n - 3 * mm
+    fold3 = md.fit_model(x[:lo], y[:lo], n_trees=8).predict(x[lo:lo + mm])
+    assert (mine.fold.iloc[lo:lo + mm] == 3).all()
+    assert (mine.fold_prediction.iloc[lo:lo + mm].to_numpy() == fold3).all()
+    assert mine.fold.iloc[:n - 5 * mm].isna().all()
+
+
 def test_tree_learners_are_deterministic():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 5))
