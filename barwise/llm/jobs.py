@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontaminate, mixing, simhash, token_files, toxicity
+from barwise.llm import decontaminate, language, mixing, neighbours, simhash, token_files, toxicity, warc
 from barwise.llm.tables import read_table
 from barwise.session import work_path
 
@@ -57,3 +57,21 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain, with up to a fifth of their words edited."""
     return decontaminate.benchmark_matches(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), in_part(F.col("doc_id"), 4, 2)
+    found = language.identify_languages(docs, language.fit_language_model(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors, k=20)
+
+
+def derive_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every captured page."""
+    return warc.derived_records(warc.responses(read_table(spark, tables_dir, "pages")))

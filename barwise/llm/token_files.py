@@ -25,36 +25,54 @@ from tokenizers import Tokenizer
 
 BATCH_SEQUENCES = 256
 #: Words whose ids a worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 128
 INDEX_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def sequence_schema(length: int, id_type: np.dtype) -> pa.Schema:
+    return pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(id_type), length)),
+                      ("mask", pa.list_(pa.uint8(), length))])
 
 
 class WordEncoder:
     """Encodes texts word by word, which gives the ids of the whole text.
 
     Holds for tokenizers whose tokens never span ASCII white space and that drop it.
-    Most words of a corpus repeat, so each is encoded once and then looked up.
+    Most words of a corpus repeat, so each is encoded once and then looked up; one in
+    capitals or before a comma or full stop is put together from what is known.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        """A word in small ASCII letters and the mark behind it, or the word as it is."""
+        text = word.decode()
+        if text.isalpha():
+            return word.lower(), b""
+        if text[-1] in ".," and text[:-1].isalpha():
+            return word[:-1].lower(), word[-1:]
+        return word, b""
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, coded, strict=True))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        """The ids of each UTF-8 text as integers of ``id_type``."""
+        words, known = [text.split() for text in texts], self.known
+        new = set().union(*words).difference(known)
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            new = set().union(*words)
+        parts = {w: self.parts(w) for w in new}
+        unknown = list({x for pair in parts.values() for x in pair}.difference(known))
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
+        width = self.id_type.itemsize
+        for word, code in zip(unknown, coded, strict=True):
+            known[word] = b"".join([i.to_bytes(width, "little") for i in code.ids])
+        known.update({w: known[a] + known[b] for w, (a, b) in parts.items()})
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @cache
@@ -71,32 +89,33 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 class ShardWriter:
     """Writes one shard; documents come in order, their ids in any portions."""
 
-    def __init__(self, folder: str, name: str, length: int):
+    def __init__(self, folder: str, name: str, length: int, id_type: np.dtype):
         store, root = _file_system(folder)
         store.create_dir(root, recursive=True)
-        self.length, self.schema = length, sequence_schema(length)
+        self.length, self.id_type, self.schema = length, id_type, sequence_schema(length, id_type)
         self.sinks = [store.open_output_stream(f"{root}/{name}.{kind}") for kind in ("tokens", "docs")]
         self.tokens = ipc.new_file(self.sinks[0], self.schema)
         self.docs = ipc.new_file(self.sinks[1], INDEX_SCHEMA)
         self.waiting, self.n_tokens, self.n_docs = b"", 0, 0
 
     def add(self, doc_ids: pa.Array, ids: list[bytes]) -> None:
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        sizes = np.array([len(x) for x in ids], np.int64) // self.id_type.itemsize
         starts = self.n_tokens + np.cumsum(sizes) - sizes
         self.docs.write_batch(pa.record_batch([doc_ids.cast(pa.int64()), starts, sizes], schema=INDEX_SCHEMA))
         self.n_tokens += int(sizes.sum())
         self.n_docs += len(ids)
         self.waiting = b"".join([self.waiting, *ids])
-        full = 4 * self.length * BATCH_SEQUENCES
+        full = self.id_type.itemsize * self.length * BATCH_SEQUENCES
         cut = len(self.waiting) // full * full
         for at in range(0, cut, full):
             self._write(self.waiting[at:at + full])
         self.waiting = self.waiting[cut:]
 
     def _write(self, data: bytes) -> None:
-        rows = -(-len(data) // (4 * self.length))
-        ids, mask = np.zeros(rows * self.length, np.uint32), np.zeros(rows * self.length, np.uint8)
-        ids[:len(data) // 4], mask[:len(data) // 4] = np.frombuffer(data, "<u4"), 1
+        found = np.frombuffer(data, self.id_type)
+        places = -(-len(found) // self.length) * self.length
+        ids, mask = np.zeros(places, self.id_type), np.zeros(places, np.uint8)
+        ids[:len(found)], mask[:len(found)] = found, 1
         self.tokens.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)], schema=self.schema))
 
@@ -127,12 +146,12 @@ class Shard:
         return tuple(batch.column(c).values.to_numpy()[part] for c in (0, 1))
 
     def ids(self, start: int, end: int) -> bytes:
-        """The ids from ``start`` up to ``end``, counted from the start of the shard."""
+        """The ids from ``start`` up to ``end`` of the shard, as little-endian unsigned 32-bit integers."""
         found, size = [], self.length * BATCH_SEQUENCES
         for k in range(start // size, -(-end // size)):
             if k != self._at:
                 self._at, self._ids = k, self.tokens.get_batch(k).column(0).values.to_numpy()
-            found.append(self._ids[max(0, start - k * size):end - k * size].tobytes())
+            found.append(self._ids[max(0, start - k * size):end - k * size].astype("<u4").tobytes())
         return b"".join(found)
 
 
@@ -147,10 +166,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = _encoder(tokenizer_json), None
-        end, shard = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
+        end, shard = np.array([end_id], encoder.id_type).tobytes(), TaskContext.get().partitionId()
         for batch in batches:
             if writer is None:
-                writer, name = ShardWriter(folder, name := f"{shard:06d}-{uuid.uuid4().hex}", sequence_length), name
+                name = f"{shard:06d}-{uuid.uuid4().hex}"
+                writer = ShardWriter(folder, name, sequence_length, encoder.id_type)
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = encoder.encode([t or b"" for t in part.column(1).to_pylist()])

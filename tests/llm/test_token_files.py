@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 from barwise.llm import token_files
 from barwise.llm.jobs import tokenizer_json
 
-TEXTS = [None, "", "It's A test, isn't IT? 123", "x\x1cy z w <|endoftext|> é ́", "tab\tand\nline  " * 900, "ΑΣ ß İ",
-         "It's A test, isn't IT? 123"]
+TEXTS = [None, "", "It's A test, isn't IT? 123", "x\x1cy z w <|endoftext|> é ́", "tab\tand\nline  " * 900, "ΑΣ ß İ A\u0301, 'S.",
+         "<|ENDOFTEXT|> THE, the. the., The",          "It's A test, isn't IT? 123"]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,7 @@ def test_sequences_have_equal_length_and_are_views_of_the_file(written):
             part, mask = shard.sequence(i)
             assert len(part) == len(mask) == 16 and not part.flags.owndata
             assert mask.all() or i == n - 1
-            ids += part[mask == 1].tobytes()
+            ids += part[mask == 1].astype("<u4").tobytes()
         assert ids == shard.ids(0, row.n_tokens)
 
 
