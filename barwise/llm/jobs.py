@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontaminate, language, mixing, neighbours, simhash, token_files, toxicity, warc
+from barwise.llm import decontaminate, language, mixing, neighbours, repeats, simhash, token_files, toxicity, warc
 from barwise.llm.tables import read_table
 from barwise.session import work_path
 
@@ -75,3 +75,9 @@ def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata and plain-text records of every captured page."""
     return warc.derived_records(warc.responses(read_table(spark, tables_dir, "pages")))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that repeat anywhere."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
