@@ -12,7 +12,8 @@ only suffixes that can have an equal elsewhere:
 3. Where different passages share an anchor, one of each is cut out of its document, and
    a suffix array of them finds the windows they have in common.
 4. An anchor shared by very many different passages, as at the edges of a popular quote, is
-   spread out instead: its windows are counted by their hash, over all tasks.
+   spread out instead: pieces of its passages, and windows where pieces differ, are counted
+   by their hashes, over all tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ WINDOWS_AT_ONCE = 1 << 15
 ARRAY_BYTES = 1 << 19
 #: Different passages of one anchor that may meet in one task.
 CROWD = 1000
+#: Windows in a piece of a passage that is spread out.
+PIECE = 16
 SEPARATOR = b"\xff"  # never part of UTF-8
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
@@ -185,27 +188,60 @@ def _common_windows(cut: DataFrame, length: int, schema: str) -> DataFrame:
     return cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
 
 
+def _pieces(anchor: int, data: bytes, windows: int, length: int) -> list[dict]:
+    """Cut a passage into pieces of ``PIECE`` windows, at places counted from its anchor.
+
+    Equal windows lie in pieces of the same number and ``core``, the bytes that all
+    windows of a piece have in common.
+    """
+    text = RollingHash(np.frombuffer(data, np.uint8))
+    grams = text.of(slice(0, len(data) - GRAM + 1), slice(GRAM, len(data) + 1)).view(np.int64)
+    at = int(np.flatnonzero(grams == anchor)[0])
+    number = (at - np.arange(windows)) // PIECE
+    first = np.concatenate([[0], np.flatnonzero(np.diff(number)) + 1])
+    after = np.append(first[1:], windows)
+    last = at - PIECE * number[first]
+    cores = text.of(last, last - PIECE + 1 + length).view(np.int64)
+    wholes = text.of(first, after + length - 1).view(np.int64)
+    hashes = text.of(slice(0, windows), slice(length, length + windows)).view(np.int64)
+    return [{"piece": int(number[i]), "core": int(c), "whole": int(w), "offset": int(i), "hashes": hashes[i:j]}
+            for i, j, c, w in zip(first, after, cores, wholes, strict=True)]
+
+
 def _crowded_windows(cut: DataFrame, length: int, schema: str) -> DataFrame:
-    """The same for anchors with many passages: each window is counted by two hashes."""
+    """The same for anchors with many passages, spread over all tasks.
+
+    Passages are cut into pieces, and the steps for passages are taken again: pieces that
+    occur more than once are repeats as a whole, those whose core occurs nowhere else are
+    done with, and only the windows of the rest, at the edges of a quote, are counted.
+    """
+    id_type = schema.split(",")[0]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            fields = pa.schema([("anchor", pa.int64()), batch.schema.field("doc_id"), *(
+                (n, pa.int64()) for n in ("text_hash", "start", "windows", "piece", "core", "whole")),
+                ("hashes", pa.list_(pa.int64()))])
             for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                counts = part.column("windows").to_numpy()
-                hashes = [RollingHash(np.frombuffer(b, np.uint8)).of(slice(0, n), slice(length, length + n))
-                          for b, n in zip(part.column("bytes").to_pylist(), counts, strict=True)]
-                rows = np.repeat(np.arange(len(part)), counts)
-                offset = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-                starts = part.column("start").to_numpy()[rows] + offset
-                columns = [part.column(c).take(pa.array(rows)) for c in ("anchor", "doc_id", "text_hash")]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(starts), pa.array(np.concatenate(hashes).view(np.int64))],
-                    names=["anchor", "doc_id", "text_hash", "start", "window"])
-
-    id_type = schema.split(",")[0]
-    windows = kept(cut.mapInArrow(run, f"anchor long, {id_type}, text_hash long, start long, window long"), "crowded-windows")
+                yield pa.RecordBatch.from_pylist([
+                    {"anchor": r["anchor"], "doc_id": r["doc_id"], "text_hash": r["text_hash"], "start": r["start"] + p["offset"],
+                     "windows": len(p["hashes"]), **p}
+                    for r in batch.slice(at, 256).to_pylist() for p in _pieces(r["anchor"], r["bytes"], r["windows"], length)], fields)
+
+    place, kind = ["anchor", "piece", "core"], ["anchor", "piece", "core", "whole"]
+    pieces = kept(cut.mapInArrow(
+        run, f"anchor long, {id_type}, text_hash long, start long, windows long, piece long, core long, whole long, "
+             "hashes array<long>"), "crowded-pieces")
+    different = kept(
+        pieces.groupBy(*kind).agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "start", "doc_id", "hashes")).alias("one")),
+        "different-pieces")
+    whole = pieces.join(different.filter("copies > 1").select(*kind), kind).select("doc_id", "text_hash", "start", "windows")
+    doubtful = different.groupBy(*place).agg(F.count("*").alias("variants")).filter("variants > 1").drop("variants")
+    windows = different.join(doubtful, place).select("anchor", "copies", "one.doc_id", "one.text_hash", "one.start",
+                                                     F.posexplode("one.hashes").alias("offset", "window"))
     often = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    return windows.join(often, ["anchor", "window"]).select("doc_id", "text_hash", "start", F.lit(1).cast("long").alias("windows"))
+    return whole.union(windows.filter("copies = 1").join(often, ["anchor", "window"]).select(
+        "doc_id", "text_hash", F.col("start") + F.col("offset"), F.lit(1).cast("long")))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:

@@ -129,7 +129,7 @@ def telling_stems(labelled: DataFrame, least_documents: int = 5, least_ratio: fl
                   max_stems: int = 2000) -> list[str]:
     """Stems much more frequent in toxic than in other texts of ``labelled(text, toxic)``.
 
-    Counts come from every labelled text; of more than ``max_stems``, the most frequent
+    Of more than ``max_stems``, the most frequent
     in toxic texts remain.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,17 +170,20 @@ def _stem_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, terms array<int>, counts array<int>")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_examples: int = 20_000) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` from ``labels(doc_id, toxic)``.
 
     Returns ``doc_id, score, evidence``: one row per row of ``docs``, a probability, and
     the nearest examples with their similarity. Labels that are null or not 0 or 1 are
     ignored, as are labels without a document; without two classes of labels every score
-    is the smoothed share of toxic ones. Null and empty texts have no stems. Stems and
-    their document counts come from all texts; the index holds at most about
-    ``max_examples`` of the labelled texts that have a telling stem, taken by a hash.
+    is the smoothed share of toxic ones. Null and empty texts have no stems. It learns from
+    at most about ``max_labels`` labels, few enough to send to every task, so that no text
+    moves; the index holds about ``max_examples`` of their texts that have a telling stem.
+    Both are taken by a hash. Document counts of the stems come from all texts.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    part = min(1.0, max_labels / max(1, known.count()))
+    known = F.broadcast(known.filter(F.pmod(F.xxhash64(F.lit("label"), "doc_id"), F.lit(1 << 20)) < part * (1 << 20)))
     vocabulary = telling_stems(docs.select("doc_id", "text").join(known, "doc_id"))
     vectors = kept(_stem_counts(docs, vocabulary), "stem-counts")
     frequency = {r["term"]: r["count"] for r in
