@@ -15,7 +15,7 @@ from barwise.operators import regimes as rg
 from barwise.operators import trees
 from barwise.plans import models as pm
 from barwise.plans import regimes as pr
-from conftest import tables_dir
+from table_checks import tables_dir
 
 D0 = dt.date(2015, 1, 1)
 

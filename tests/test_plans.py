@@ -11,7 +11,7 @@ from barwise.plans import bars as pb
 from barwise.plans import features as pf
 from barwise.plans.common import load_bars
 from barwise.plans.strategy import setting_bars
-from conftest import tables_dir
+from table_checks import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
