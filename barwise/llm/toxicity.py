@@ -129,8 +129,7 @@ def telling_stems(labelled: DataFrame, least_documents: int = 5, least_ratio: fl
                   max_stems: int = 2000) -> list[str]:
     """Stems much more frequent in toxic than in other texts of ``labelled(text, toxic)``.
 
-    Of more than ``max_stems``, the most frequent
-    in toxic texts remain.
+    Of more than ``max_stems``, the most frequent in toxic texts remain.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
