@@ -184,6 +184,13 @@ def emas(df: DataFrame, specs: dict, *, keys: Sequence[str] = (KEY,), time: str
     return df
 
 
+def smoothed_window(alpha: float, keys: Sequence[str] = (KEY,), time: str = TIME) -> WindowSpec:
+    """Rows in time order, as :func:`emas` leaves them: windows over it need no further sort."""
+    if alpha == 1.0:
+        return series_window(keys, time)
+    return Window.partitionBy(*keys).orderBy(f"__blk{block_length(alpha)}", time)
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     """Remove the position and block columns the EMAs share."""
     return df.drop(*[c for c in df.columns if c == "__pos" or c.startswith("__blk")])

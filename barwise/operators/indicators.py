@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.windows import (drop_helpers, ema, emas, log_ratio, ratio, roll,
-                                       series_window, trailing)
+                                       running, series_window, smoothed_window, trailing)
 
 SQRT_252 = math.sqrt(252.0)
 
@@ -30,6 +30,9 @@ INDICATOR_COLUMNS = (
 TARGET_COLUMNS = ("target_return", "target_label")
 FEATURE_TABLE_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume",
                          *INDICATOR_COLUMNS, *TARGET_COLUMNS)
+FEATURE_TABLE_SCHEMA = ", ".join(
+    f"{c} " + {"symbol": "string", "date": "date", "volume": "long", "target_label": "int"}.get(c, "double")
+    for c in FEATURE_TABLE_COLUMNS)
 
 
 def log_returns(df: DataFrame, horizons=(1, 5, 21), price: str = "close") -> DataFrame:
@@ -62,7 +65,9 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     Gains and losses of the close difference are each smoothed with
     ``alpha = 1 / period`` (seeded with the first difference) and are NULL
     until ``period`` values have entered.  ``rsi = 100 * gain / (gain + loss)``:
-    100 with gains only, NULL when both are 0.
+    100 with gains only, NULL before the first price change.  An unchanged
+    close shrinks both averages alike, so the value of the last change holds
+    however long the close stays flat.
     """
     out = out or f"rsi_{period}"
     w = series_window()
@@ -70,10 +75,12 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     g, l = f"__{out}_gain", f"__{out}_loss"
     df = df.withColumn(g, F.when(diff.isNotNull(), F.greatest(diff, F.lit(0.0))))
     df = df.withColumn(l, F.when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0))))
-    df = emas(df, {g + "_s": (g, 1.0 / period, period), l + "_s": (l, 1.0 / period, period)})
+    df = emas(df, {g + "_s": (g, 1.0 / period, 0), l + "_s": (l, 1.0 / period, 0)})
     gain, loss = F.col(g + "_s"), F.col(l + "_s")
-    rsi_value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
-    df = df.withColumn(out, rsi_value)
+    value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
+    at_change = F.when(F.col(g) + F.col(l) > 0, value)
+    so_far = running(smoothed_window(1.0 / period))
+    df = df.withColumn(out, F.when(F.count(g).over(so_far) >= period, F.last(at_change, ignorenulls=True).over(so_far)))
     df = df.drop(g, l, g + "_s", l + "_s")
     return df if keep_helpers else drop_helpers(df)
 

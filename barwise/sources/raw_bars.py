@@ -107,8 +107,11 @@ def latest_complete_delivery(raw: DataFrame) -> DataFrame:
             .select(F.col("ticker").alias("symbol"), F.col("bar_date").alias("date"), "b.*"))
 
 
-def restate(best: DataFrame) -> DataFrame:
-    """Adjust a chosen delivery and clamp its close into the adjusted range."""
+def restate(best: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Adjust a chosen delivery and clamp its close into the adjusted range.
+
+    The columns ``keep`` are carried along unchanged.
+    """
     factor = F.col("adj_close") / F.col("close")
     low = F.col("low") * factor
     high = F.col("high") * factor
@@ -119,6 +122,7 @@ def restate(best: DataFrame) -> DataFrame:
         low.alias("low"),
         F.least(F.greatest(F.col("adj_close"), low), high).alias("close"),
         F.col("volume").cast("bigint").alias("volume"),
+        *keep,
     )
 
 

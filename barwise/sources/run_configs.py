@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.sources.raw_bars import BAR_COLUMNS, require_columns
+from barwise.sources.raw_bars import require_columns
 
 # Capital fraction deployed per regime name when a setting gives none.
 DEFAULT_ALLOCATION = (("Bull", 1.0), ("Sideways", 0.5), ("Bear", 0.0))
@@ -69,8 +69,3 @@ def select_bars(bars: DataFrame, configs: DataFrame, keep: tuple[str, ...] = ())
                                     F.coalesce(F.year("end_date"), F.col("y")))))).drop("y"))
         joined = bars.withColumn("year", F.year("date")).join(cfg_years, "year").where(in_range).drop("year")
     return joined.select(F.col("config_id"), *[F.col(c) for c in bars.columns], *keep)
-
-
-def config_bars(bars: DataFrame, configs: DataFrame) -> DataFrame:
-    """The bar columns selected per run setting (``config_id`` first)."""
-    return select_bars(bars.select(*BAR_COLUMNS), configs)

@@ -112,6 +112,13 @@ def test_forest_learns_planted_signal_and_ranks_it_first(spark):
         assert g.sort_values("importance").feature.iloc[-1] == "rsi_14"
 
 
+def test_symbols_too_short_for_a_split_have_no_importances(spark):
+    m = planted_matrix(spark)
+    short = m.where(F.col("date") < F.lit(D0 + dt.timedelta(days=15))).withColumn("symbol", F.lit("SHORT")).dropDuplicates(["date"])
+    imp = md.feature_importances(m.where("symbol = 'AAA'").union(short), lb.MODEL_FEATURES, "rf", n_trees=10)
+    assert {r.symbol for r in imp.select("symbol").distinct().collect()} == {"AAA"}
+
+
 def test_boosted_trees_learn_planted_signal(spark):
     preds = md.in_sample_predictions(planted_matrix(spark, 300), "xgb", n_trees=30).toPandas()
     assert (preds.prediction == preds.target).mean() > 0.9

@@ -68,6 +68,20 @@ def test_long_ema_follows_the_recurrence_across_blocks(spark):
     assert np.isfinite(got.ema_12).all()
 
 
+def test_rsi_holds_through_a_long_flat_stretch(spark):
+    closes = [10.0, 12.0, 11.0, 11.5] + [11.5] * 1500 + [11.0, 11.25]
+    gain = loss = None
+    expected = [None]
+    for i, change in enumerate(np.diff(closes), 1):
+        up, down = max(change, 0.0), max(-change, 0.0)
+        gain = up if gain is None else gain * 13 / 14 + up / 14
+        loss = down if loss is None else loss * 13 / 14 + down / 14
+        expected.append(100 * gain / (gain + loss) if i >= 14 else None)
+    got = col(ind.rsi(series(spark, closes)), "rsi_14")
+    assert got[:14] == expected[:14]
+    assert got[14:] == pytest.approx(expected[14:], rel=1e-9)
+
+
 def test_constant_close_gives_null_rsi_and_ratio_and_no_feature_rows(spark):
     df = ind.all_indicators(series(spark, [50.0] * 260, volumes=[100] * 260))
     rows = df.select("rsi_14", "vol_ratio", "volume_zscore").collect()
