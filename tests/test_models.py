@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from barwise.operators import regimes as rg
 from barwise.operators import trees
 from barwise.plans import models as pm
 from barwise.plans import regimes as pr
+from barwise.plans import strategy
 from table_checks import tables_dir
 
 D0 = dt.date(2015, 1, 1)
@@ -198,3 +200,13 @@ def test_out_of_fold_backtest_trades_only_test_rows(spark):
     folds = pm.walk_forward_folds(spark, td).toPandas()
     assert set(report.symbol) == set(folds.symbol)
     assert report.strategy_max_drawdown_pct.le(0).all() and report.bh_max_drawdown_pct.le(0).all()
+
+
+def test_strategy_job_saves_every_stage_of_a_setting(spark):
+    tables, out = tables_dir("sf0.001"), tempfile.mkdtemp()
+    metrics = strategy.run_strategy_backtest(spark, tables, out, n_trees=3).toPandas()
+    assert set(metrics.config_id) == {r.config_id for r in strategy.run_settings(spark, tables)}
+    assert not metrics.duplicated(["config_id", "symbol"]).any()
+    base = f"{out}/config_id=1"
+    sizes = {s: spark.read.parquet(f"{base}/{s}").count() for s in ("bars", "features", "regimes", "results", "metrics")}
+    assert sizes["bars"] > sizes["features"] == sizes["regimes"] > sizes["results"] > 0 < sizes["metrics"]
