@@ -18,6 +18,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -240,6 +242,25 @@ def assign_fitted(df: DataFrame, model: DataFrame, zcols: Sequence[str],
     return out.withColumn("regime_label", label_of(F.col("regime"), names)).drop("__centroids")
 
 
+def fit_pooled_regimes(z: DataFrame, zcols: Sequence[str], k: int = 3, seed: int = 42, max_iter: int = 300,
+                       tol: float = 1e-3, rank_by: str = "return_1d") -> tuple[DataFrame, DataFrame]:
+    """One k-means for the rows of all symbols: the rows with their regime, and the centres.
+
+    The fit runs over all partitions. Regimes are numbered by the ascending mean of
+    ``rank_by`` over all their rows. ``centres``: ``regime, centroid, size``.
+    """
+    points = z.withColumn("__point", array_to_vector(F.array(*zcols)))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__point", predictionCol="__cluster").fit(points)
+    found = model.transform(points).drop("__point")
+    order = Window.partitionBy(F.lit(0)).orderBy("__mean", "__cluster")  # one row per cluster
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+    ranked = (found.groupBy("__cluster").agg(F.avg(rank_by).alias("__mean"), F.count(F.lit(1)).alias("size"))
+              .withColumn("regime", (F.row_number().over(order) - 1).cast("int"))
+              .withColumn("centroid", centres[F.col("__cluster")])).checkpoint()
+    rows = found.join(F.broadcast(ranked.select("__cluster", "regime")), "__cluster").drop("__cluster")
+    return rows.withColumn("regime_label", label_of(F.col("regime"))), ranked.select("regime", "centroid", "size")
+
+
 # --- silhouette ---------------------------------------------------------------
 
 SILHOUETTE_SCHEMA = T.StructType([

@@ -22,7 +22,7 @@ from barwise.operators import performance as perf
 from barwise.operators import positions as pos
 from barwise.plans.bars import CLEAN_BARS_SQL
 from barwise.plans.common import load_bars, read_table
-from barwise.session import work_path
+from barwise.session import checkpoint_root, work_path
 from barwise.sources.run_configs import normalised_configs, select_bars
 
 RESULT_COLUMNS = ("symbol", "date", "return_1d", "regime_label", "signal", "confirmed_signal",
@@ -276,7 +276,8 @@ def bear_override(spark: SparkSession, tables_dir: str, out_path: str | None = N
     written as a report beside the job's output."""
     df = pos.generate_positions(stand_ins(load_bars(spark, tables_dir)))
     df = pos.bear_override(df.withColumn("position_before", F.col("position")))
-    out = df.select("symbol", "date", "regime_label", "position_before", "position")
+    checkpoint_root(spark)
+    out = df.select("symbol", "date", "regime_label", "position_before", "position").checkpoint()
     bear_bar_counts(out).write.mode("overwrite").parquet(out_path or work_path(spark, "bear_bars"))
     return out
 

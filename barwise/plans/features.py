@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import indicators as ind
 from barwise.plans.bars import CLEAN_BARS_SQL
 from barwise.plans.common import load_bars, read_table
-from barwise.session import work_path
+from barwise.session import checkpoint_root, work_path
 from barwise.sources.raw_bars import clean_bars
 
 # All indicators on whole series, before the complete-row filter.
@@ -178,7 +178,8 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | No
     """
     from pyspark.sql import functions as F
     out_path = out_path or work_path(spark, "features")
-    bars = load_bars(spark, tables_dir)
+    checkpoint_root(spark)
+    bars = load_bars(spark, tables_dir).checkpoint()
     feats = ind.build_features(bars)
     feats.write.mode("overwrite").partitionBy("symbol").parquet(f"{out_path}/features")
     stored = spark.read.parquet(f"{out_path}/features").select(*ind.FEATURE_TABLE_COLUMNS)

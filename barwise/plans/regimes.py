@@ -180,3 +180,23 @@ def detect_market_regimes(spark: SparkSession, tables_dir: str, out_path: str |
     scored = stored.join(z.select("symbol", "date", *Z_COLUMNS), ["symbol", "date"])
     rg.exact_silhouette(scored, Z_COLUMNS, "regime").write.mode("overwrite").parquet(f"{out_path}/silhouette")
     return stored.select(*cols)
+
+
+def pooled_regime_model(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Regimes from one model for all symbols, so that a name means the same for each.
+
+    Writes the three shared centres to ``<out_path>/centres`` and the regime table,
+    partitioned by symbol, to ``<out_path>/regimes``. Fewer than three feature rows in
+    all give no regimes.
+    """
+    checkpoint_root(spark)
+    out_path = out_path or work_path(spark, "pooled-regimes")
+    z = standardized(spark, tables_dir).select("symbol", "date", "return_1d", *Z_COLUMNS).checkpoint()
+    columns = "symbol string, date date, regime int, regime_label string"
+    if z.limit(3).count() < 3:
+        return spark.createDataFrame([], columns)
+    rows, centres = rg.fit_pooled_regimes(z, Z_COLUMNS)
+    centres.write.mode("overwrite").parquet(f"{out_path}/centres")
+    (rows.select("symbol", "date", "regime", "regime_label").repartition("symbol").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("symbol").parquet(f"{out_path}/regimes"))
+    return spark.read.schema(columns).parquet(f"{out_path}/regimes").select("symbol", "date", "regime", "regime_label")

@@ -10,10 +10,6 @@ from barwise.sources.raw_bars import require_columns
 # Capital fraction deployed per regime name when a setting gives none.
 DEFAULT_ALLOCATION = (("Bull", 1.0), ("Sideways", 0.5), ("Bear", 0.0))
 
-# Run settings are a hand-written table of a few rows.  Above this many rows
-# they are no longer treated as a broadcastable dimension.
-MAX_BROADCAST_CONFIGS = 10_000
-
 
 def normalised_configs(configs: DataFrame) -> DataFrame:
     """Run settings with the model type lower-cased and a default allocation."""
@@ -38,34 +34,18 @@ def allocation_lookup(allocation: Column, label: Column) -> Column:
     return F.coalesce(F.try_element_at(hits, F.lit(-1))["fraction"], F.lit(0.0))
 
 
-def _small_enough(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def select_bars(bars: DataFrame, configs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bars each run setting asks for: its ticker (or every symbol when the
     ticker is NULL) within ``[start_date, end_date)`` (open-ended when the end
     is NULL).  Symbols match exactly.
 
-    Run settings are a tiny dimension, checked to hold at most
-    ``MAX_BROADCAST_CONFIGS`` rows, and broadcast: the bar side then streams
-    through a map-side join with no shuffle and keeps its partitioning.  A
-    larger settings table is joined through year buckets instead, an equi-join
-    that Spark can shuffle.
+    A bar is looked up twice, under its symbol and under "every symbol", so a
+    hash join meets only the settings that want its symbol.  Spark broadcasts
+    the settings where they are small, which keeps the bars' partitioning, and
+    shuffles both sides otherwise.
     """
-    cfg = configs.select("config_id", F.col("ticker").alias("cfg_ticker"),
-                         "start_date", "end_date", *keep)
-    in_range = ((F.col("date") >= F.col("start_date"))
-                & (F.col("end_date").isNull() | (F.col("date") < F.col("end_date")))
-                & (F.col("cfg_ticker").isNull() | (F.col("cfg_ticker") == F.col("symbol"))))
-    if _small_enough(cfg, MAX_BROADCAST_CONFIGS):
-        joined = bars.join(F.broadcast(cfg), in_range, "inner")
-    else:
-        last_year = bars.agg(F.max(F.year("date")).alias("y"))
-        cfg_years = (cfg.crossJoin(last_year)
-                     .withColumn("year", F.explode(F.sequence(
-                         F.year("start_date"),
-                         F.greatest(F.year("start_date"),
-                                    F.coalesce(F.year("end_date"), F.col("y")))))).drop("y"))
-        joined = bars.withColumn("year", F.year("date")).join(cfg_years, "year").where(in_range).drop("year")
-    return joined.select(F.col("config_id"), *[F.col(c) for c in bars.columns], *keep)
+    cfg = configs.select("config_id", F.col("ticker").alias("__ticker"), "start_date", "end_date", *keep)
+    asked = bars.withColumn("__asked", F.explode(F.array_distinct(F.array("symbol", F.lit(None).cast("string")))))
+    wanted = (F.col("__asked").eqNullSafe(F.col("__ticker")) & (F.col("date") >= F.col("start_date"))
+              & (F.col("end_date").isNull() | (F.col("date") < F.col("end_date"))))
+    return asked.join(cfg, wanted).select("config_id", *[F.col(c) for c in bars.columns], *keep)

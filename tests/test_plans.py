@@ -55,3 +55,9 @@ def test_cleaning_reads_only_needed_columns(spark):
         spark.read.parquet(f"{tables_dir('sf0.001')}/raw_bars.parquet")))
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "dividends" not in scan
+
+
+def test_settings_meet_only_bars_of_their_symbol(spark):
+    for df in (pb.select_bars(spark, tables_dir("sf0.001")), bt.config_sweep_report(spark, tables_dir("sf0.001"))):
+        plan = plan_of(df)
+        assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
