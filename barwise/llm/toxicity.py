@@ -1,216 +1,229 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over word stems whose presence tells toxic from other texts. The
-most similar labelled examples, found exactly by cosine in a block-max inverted index,
-vote with weights that fall with distance; the votes are calibrated on the examples
-themselves, each one left out of its own vote.
+Texts are TF-IDF vectors over all their whole words. A word weighs more the more clearly
+its share of the words of a text differs between toxic and other examples; no word is left
+out. The most similar labelled examples, found exactly by cosine, vote with weights that
+fall with distance; the votes are calibrated on the examples themselves, each one left out
+of its own vote.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.tables import kept
 
 WORDS = re.compile(r"\w+")
-STEM = 5
-BLOCK = 64
+#: Words in a larger share of the examples than this are compared by a matrix product, the others by their postings.
+COMMON = 0.1
+COMPARED_AT_ONCE = 32
 NEIGHBOURS = 25
 EVIDENCE = 3
 CALIBRATION_GROUPS = 20
-REMEMBERED = 100_000
 
 
-def stems(text: str | None) -> list[str]:
-    """The first letters of each word, lower-cased."""
-    return [w[:STEM] for w in WORDS.findall((text or "").lower())]
+def word_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the different words of a text, lower-cased, and how often each occurs."""
+    counts = Counter(WORDS.findall((text or "").lower()))
+    return (np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)),
+            np.fromiter(counts.values(), np.int32, len(counts)))
 
 
 class LabelledExamples:
-    """Block-max inverted index of labelled TF-IDF vectors.
+    """Index of labelled TF-IDF vectors for exact search by cosine.
 
-    ``vectors`` maps terms to counts. Examples lie in blocks; for each term the index
-    keeps its largest weight in each block, so the sum of these bounds every cosine in
-    the block, and a block whose bound does not beat the worst of the best found so far
-    is skipped. Results are exact; equal cosines go to the earlier example.
+    ``vectors`` maps terms to counts. Equal cosines go to the earlier example.
     """
 
-    def __init__(self, ids: list, vectors: list[dict[int, int]], toxic: list[int], idf: np.ndarray, base_rate: float):
-        order = sorted(range(len(ids)), key=lambda i: (sorted(vectors[i].items()), i))  # alike ones share blocks
-        self.ids, self.toxic = [ids[i] for i in order], np.array([toxic[i] for i in order], float)
-        self.idf, self.base_rate = idf, base_rate
-        blocks = -(-len(ids) // BLOCK)
-        self.largest = np.zeros((len(idf), blocks), np.float64)
-        self.postings: list[dict[int, tuple[list, list]]] = [{} for _ in idf]
-        for at, i in enumerate(order):
-            for term, weight in self.weigh(vectors[i]).items():
-                block = at // BLOCK
-                self.largest[term, block] = max(self.largest[term, block], weight)
-                places, weights = self.postings[term].setdefault(block, ([], []))
-                places.append(at % BLOCK)
-                weights.append(weight)
-        self.postings = [{b: (np.array(p), np.array(w)) for b, (p, w) in x.items()} for x in self.postings]
-        self.calibration = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-        self.remembered: dict[tuple, tuple[float, list]] = {}
-        if len(ids):
-            self._calibrate([vectors[i] for i in order])
+    def __init__(self, ids: list, vectors: Iterable[dict[int, int]], toxic: list[int], idf: np.ndarray, base_rate: float):
+        self.ids, self.toxic, self.idf, self.base_rate = ids, np.array(toxic, float), idf, base_rate
+        terms, weights = [np.empty(0, np.int32)], [np.empty(0)]
+        for counts in vectors:
+            terms.append(np.fromiter(counts, np.int32, len(counts)))
+            weights.append(self._unit(terms[-1], np.fromiter(counts.values(), np.int32, len(counts))))
+        places = np.repeat(np.arange(-1, len(ids), dtype=np.int32), [len(t) for t in terms])
+        terms, weights = np.concatenate(terms), np.concatenate(weights)
+        frequency = np.bincount(terms, minlength=len(idf))
+        common = np.flatnonzero(frequency > COMMON * len(ids))
+        self.column = np.full(len(idf), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(ids)))
+        dense = self.column[terms] >= 0
+        self.common[self.column[terms[dense]], places[dense]] = weights[dense]
+        order = np.flatnonzero(~dense)
+        order = order[np.argsort(terms[order], kind="stable")]
+        del terms, dense
+        self.places = places[order]
+        del places
+        self.weights = weights[order]
+        frequency[common] = 0
+        self.starts = np.concatenate([[0], np.cumsum(frequency)])
+
+    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return weights / (np.sqrt(weights @ weights) or 1)
 
     def weigh(self, counts: dict[int, int]) -> dict[int, float]:
         """Unit-length TF-IDF weights."""
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()} if norm else {}
+        return dict(zip(counts, self._unit(np.array(list(counts), int), np.array(list(counts.values()))).tolist(), strict=True))
+
+    def _cosines(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Of each query (terms, counts) with every example."""
+        dense, rare = np.zeros((len(queries), len(self.common))), []
+        for row, (terms, counts) in zip(dense, queries, strict=True):
+            weights, column = self._unit(terms, counts), self.column[terms]
+            row[column[column >= 0]] = weights[column >= 0]
+            rare.append((terms[column < 0], weights[column < 0]))
+        cosines = dense @ self.common
+        for row, (terms, weights) in zip(cosines, rare, strict=True):
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+            row += np.bincount(self.places[at], np.repeat(weights, sizes) * self.weights[at], len(row))
+        return cosines
+
+    def nearest_of_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[list[tuple[float, int]]]:
+        """For each query the ``k`` examples of largest positive cosine: (cosine, place), best first."""
+        for a in range(0, len(queries), COMPARED_AT_ONCE):
+            for row in self._cosines(queries[a:a + COMPARED_AT_ONCE]):
+                least = np.partition(row, -k)[-k] if len(row) > k else 0.0
+                at = np.flatnonzero((row >= least - 1e-12) & (row > 0))
+                at = at[np.lexsort((at, -row[at].round(12)))][:k]
+                yield list(zip(row[at].tolist(), at.tolist(), strict=True))
 
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` examples of largest positive cosine: (cosine, place), best first."""
-        query = self.weigh(counts)
-        if not query or not self.ids:
-            return []
-        bounds = sum(w * self.largest[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (-best[-1][1] if len(best) == k else 0) + 1e-12 * (len(best) == k):
-                break
-            cosines = np.zeros(BLOCK)
-            for t, w in query.items():
-                if found := self.postings[t].get(int(block)):
-                    cosines[found[0]] += w * found[1]
-            best += [(int(block) * BLOCK + int(i), -float(cosines[i])) for i in np.flatnonzero(cosines)]
-            best = sorted(best, key=lambda x: (x[1], x[0]))[:k]
-        return [(-c, at) for at, c in best]
-
-    def _vote(self, near: list[tuple[float, int]]) -> float:
+        return next(self.nearest_of_each([(np.array(list(counts), int), np.array(list(counts.values())))], k))
+
+    def vote(self, near: list[tuple[float, int]]) -> float:
         weights = [1 / (1.05 - min(1.0, c)) for c, _ in near]
         votes = sum(w * self.toxic[at] for w, (_, at) in zip(weights, near, strict=True))
         return (votes + self.base_rate) / (sum(weights) + 1)
 
-    def _calibrate(self, vectors: list[dict[int, int]]) -> None:
-        """Map votes to observed rates: means of equal groups, made to rise."""
-        known: dict[tuple, list] = {}
-        votes = []
-        for at, counts in enumerate(vectors):
-            key = tuple(sorted(counts.items()))
-            if key not in known:
-                known[key] = self.nearest(counts, NEIGHBOURS + 1)
-            votes.append(self._vote([x for x in known[key] if x[1] != at][:NEIGHBOURS]))
-        order = np.argsort(votes, kind="stable")
-        groups = np.array_split(order, min(CALIBRATION_GROUPS, len(order)))
-        rates = [(self.toxic[g].sum() + self.base_rate) / (len(g) + 1) for g in groups]
-        means = [float(np.mean([votes[i] for i in g])) for g in groups]
-        self.calibration = (np.array([0.0, *means, 1.0]), np.maximum.accumulate([0.0, *rates, 1.0]))
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list]:
-        """Probability that a text is toxic, and its nearest examples as evidence.
-
-        A text without any telling stem gets the rate of toxic texts among such examples.
-        """
-        if not counts:
-            return self.base_rate, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.remembered:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            near = self.nearest(counts)
-            score = float(np.interp(self._vote(near), *self.calibration)) if near else self.base_rate
-            self.remembered[key] = (score, [
-                {"doc_id": self.ids[at], "similarity": c, "toxic": int(self.toxic[at])} for c, at in near[:EVIDENCE]])
-        return self.remembered[key]
-
-
-def telling_stems(labelled: DataFrame, least_documents: int = 5, least_ratio: float = 10.0,
-                  max_stems: int = 2000) -> list[str]:
-    """Stems much more frequent in toxic than in other texts of ``labelled(text, toxic)``.
-
-    Of more than ``max_stems``, the most frequent in toxic texts remain.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = (Counter(), Counter())
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[toxic].update(set(stems(text)))
-            both = list(seen[0].keys() | seen[1].keys())
-            yield pa.RecordBatch.from_pydict(
-                {"stem": both, "clean": [seen[0][s] for s in both], "toxic": [seen[1][s] for s in both]},
-                pa.schema([("stem", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]))
+    def vote_without(self, near: list[tuple[float, int]], doc_id: object, toxic: int) -> float:
+        """The vote on an example itself, from one neighbour more than usual."""
+        own = next((i for i, (c, at) in enumerate(near) if c > 1 - 1e-9 and self.ids[at] == doc_id and self.toxic[at] == toxic), len(near))
+        return self.vote((near[:own] + near[own + 1:])[:NEIGHBOURS])
 
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return []
-    rows = (
-        labelled.select("text", "toxic").mapInArrow(count, "stem string, clean long, toxic long")
-        .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .filter((F.col("toxic") >= least_documents)
-                & (F.col("toxic") / sizes[1] >= least_ratio * (F.col("clean") + 0.5) / sizes[0]))
-        .orderBy(F.desc("toxic"), "stem").limit(max_stems).collect())
-    return [r["stem"] for r in rows]
+    def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Map votes to observed rates: means of equal groups, made to rise."""
+        groups = np.array_split(np.lexsort((toxic, votes)), min(CALIBRATION_GROUPS, len(votes)))
+        rates = [(toxic[g].sum() + self.base_rate) / (len(g) + 1) for g in groups]
+        return np.array([0.0, *(votes[g].mean() for g in groups), 1.0]), np.maximum.accumulate([0.0, *rates, 1.0])
 
 
-def _stem_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``doc_id, terms, counts``: how often each text has each stem of the vocabulary."""
-    number = {s: i for i, s in enumerate(vocabulary)}
+def word_weights(terms: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """Weight of each of ``size`` terms: its inverse document frequency times how clearly its share differs.
 
+    The difference between a term's mean share of the words in toxic and in other examples
+    is measured in standard errors.
+    """
+    frequency, squares, sums = np.zeros(size), np.zeros(size), np.zeros((2, size))
+    for at, n, kind in zip(terms, counts, toxic, strict=True):
+        share = n / max(1, n.sum())
+        frequency[at] += 1
+        squares[at] += share * share
+        sums[kind, at] += share
+    n, n_toxic = len(toxic), toxic.sum()
+    spread = np.maximum(squares / n - (sums.sum(axis=0) / n) ** 2, 0)
+    error = np.sqrt(spread * (1 / n_toxic + 1 / (n - n_toxic)) + 1e-14)
+    return (1 + np.log((1 + n) / (1 + frequency))) * np.abs(sums[1] / n_toxic - sums[0] / (n - n_toxic)) / error
+
+
+def _examples(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id, toxic, words, counts`` of the labelled texts, the last two as packed numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(number[s] for s in stems(t) if s in number) for t in batch.column(1).to_pylist()]
+            found = [word_counts(t) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([sorted(c) for c in found], pa.list_(pa.int32())),
-                 pa.array([[c[t] for t in sorted(c)] for c in found], pa.list_(pa.int32()))],
-                names=["doc_id", "terms", "counts"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, terms array<int>, counts array<int>")
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_examples: int = 20_000) -> DataFrame:
+                [batch.column(0), batch.column(1), *(pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1))],
+                names=["doc_id", "toxic", "words", "counts"])
+
+    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "toxic", "text").mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int, words binary, counts binary")
+
+
+def _index(examples: DataFrame) -> tuple[np.ndarray, LabelledExamples]:
+    """The different words of all examples, in order, and the index over them."""
+    rows = sorted(map(tuple, examples.toLocalIterator()))
+    ids, toxic = [r[0] for r in rows], np.array([r[1] for r in rows], int)
+    words, counts = [np.frombuffer(r[2], np.uint64) for r in rows], [np.frombuffer(r[3], np.int32) for r in rows]
+    del rows
+    base_rate = (toxic.sum() + 0.5) / (len(ids) + 2)
+    if not 0 < toxic.sum() < len(ids):
+        return np.empty(0, np.uint64), LabelledExamples([], [], [], np.empty(0), base_rate)
+    vocabulary = np.empty(0, np.uint64)
+    for at in range(0, len(words), 5000):
+        vocabulary = np.unique(np.concatenate([vocabulary, *words[at:at + 5000]]))
+    terms = []
+    for i, of_text in enumerate(words):
+        terms.append(np.searchsorted(vocabulary, of_text).astype(np.int32))
+        words[i] = None
+    weights = word_weights(terms, counts, toxic, len(vocabulary))
+    vectors = (dict(zip(t.tolist(), c.tolist(), strict=True)) for t, c in zip(terms, counts, strict=True))
+    return vocabulary, LabelledExamples(ids, vectors, toxic.tolist(), weights, base_rate)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` from ``labels(doc_id, toxic)``.
 
     Returns ``doc_id, score, evidence``: one row per row of ``docs``, a probability, and
     the nearest examples with their similarity. Labels that are null or not 0 or 1 are
     ignored, as are labels without a document; without two classes of labels every score
-    is the smoothed share of toxic ones. Null and empty texts have no stems. It learns from
-    at most about ``max_labels`` labels, few enough to send to every task, so that no text
-    moves; the index holds about ``max_examples`` of their texts that have a telling stem.
-    Both are taken by a hash. Document counts of the stems come from all texts.
+    is the smoothed share of toxic ones, as is that of texts without a word that examples
+    have. It learns from at most about ``max_labels`` labels, taken by a hash, few enough
+    to send to every task, so that no text moves; all their texts are examples.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = min(1.0, max_labels / max(1, known.count()))
     known = F.broadcast(known.filter(F.pmod(F.xxhash64(F.lit("label"), "doc_id"), F.lit(1 << 20)) < part * (1 << 20)))
-    vocabulary = telling_stems(docs.select("doc_id", "text").join(known, "doc_id"))
-    vectors = kept(_stem_counts(docs, vocabulary), "stem-counts")
-    frequency = {r["term"]: r["count"] for r in
-                 vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    n_docs = vectors.count()
-    idf = np.array([1 + math.log((1 + n_docs) / (1 + frequency.get(i, 0))) for i in range(len(vocabulary))])
-
-    examples = vectors.join(known, "doc_id")
-    empty, toxic_empty, n_examples = examples.agg(
-        F.count(F.when(F.size("terms") == 0, 1)), F.sum(F.when(F.size("terms") == 0, F.col("toxic"))),
-        F.count(F.when(F.size("terms") > 0, 1))).first()
-    share = min(1.0, max_examples / max(1, n_examples))
-    rows = examples.filter(F.size("terms") > 0).filter(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("doc_id", "toxic").collect()
-    index = LabelledExamples(
-        [r["doc_id"] for r in rows], [dict(zip(r["terms"], r["counts"], strict=True)) for r in rows],
-        [r["toxic"] for r in rows], idf, ((toxic_empty or 0) + 0.5) / (empty + 2))
+    examples = kept(_examples(docs, known), "labelled-words")
+    vocabulary, index = _index(examples)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index))
+    base_rate, indexed = index.base_rate, len(index.ids)
+
+    def query(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vocabulary = shared.value[0]
+        at = np.searchsorted(vocabulary, words)
+        found = vocabulary[np.minimum(at, len(vocabulary) - 1)] == words if len(vocabulary) else np.zeros(len(words), bool)
+        return at[found], counts[found]
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value[1]
+        for batch in batches:
+            ids, toxic, words, counts = (c.to_pylist() for c in batch.columns)
+            near = index.nearest_of_each([query(np.frombuffer(w, np.uint64), np.frombuffer(c, np.int32))
+                                          for w, c in zip(words, counts, strict=True)], NEIGHBOURS + 1)
+            yield pa.RecordBatch.from_pydict(
+                {"vote": [index.vote_without(*x) for x in zip(near, ids, toxic, strict=True)], "toxic": toxic},
+                pa.schema([("vote", pa.float64()), ("toxic", pa.int32())]))
+
+    calibration = None
+    if indexed:
+        rows = examples.mapInArrow(votes, "vote double, toxic int").collect()
+        calibration = index.calibrate(np.array([r["vote"] for r in rows]), np.array([r["toxic"] for r in rows], float))
+    del index, vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value[1]
         for batch in batches:
-            found = [index.score(dict(zip(t, n, strict=True)))
-                     for t, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            near = list(index.nearest_of_each([query(*word_counts(t)) for t in batch.column(1).to_pylist()])
+                        ) if indexed else [[]] * len(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in found], pa.float64()),
-                 pa.array([e for _, e in found], pa.list_(pa.struct([
-                     ("doc_id", batch.column(0).type), ("similarity", pa.float64()), ("toxic", pa.int32())])))],
+                [batch.column(0),
+                 pa.array([float(np.interp(index.vote(x), *calibration)) if x else base_rate for x in near], pa.float64()),
+                 pa.array([[{"doc_id": index.ids[at], "similarity": c, "toxic": int(index.toxic[at])} for c, at in x[:EVIDENCE]]
+                           for x in near], pa.list_(pa.struct([
+                               ("doc_id", batch.column(0).type), ("similarity", pa.float64()), ("toxic", pa.int32())])))],
                 names=["doc_id", "score", "evidence"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return vectors.mapInArrow(run, f"doc_id {id_type}, score double, "
-                                   f"evidence array<struct<doc_id:{id_type},similarity:double,toxic:int>>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, score double, "
+                                                         f"evidence array<struct<doc_id:{id_type},similarity:double,toxic:int>>")

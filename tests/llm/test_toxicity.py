@@ -55,3 +55,22 @@ def test_nearest_examples_are_exact():
         plain = sorted((sum(w * index.weigh(v).get(t, 0) for t, w in q.items()) for v in vectors), reverse=True)[:25]
         got = [c for c, _ in index.nearest(query)]
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, [x for x in plain if x > 0], strict=True))
+
+
+def test_words_that_only_differ_late_or_are_rare_in_a_text_tell_too(spark):
+    """Toxic words are many, each in a few texts, and begin like words of other texts."""
+    draw = random.Random(4)
+    ends = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    rows = []
+    for i in range(900):
+        words = [draw.choice(PLAIN)[::-1] for _ in range(150)] + ["grumpf" + draw.choice(ends).upper() * 2 for _ in range(i % 2)]
+        toxic = int(i % 6 == 0)
+        words += ["grumpf" + draw.choice(ends) for _ in range(5 * toxic)]
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    held_out = [(scores[i] >= 0.5, y) for i, _, y in rows if i % 5 == 0]
+    assert sum(p for p, y in held_out if y) >= 0.9 * sum(y for _, y in held_out)
+    assert sum(p for p, y in held_out if not y) <= 0.02 * len(held_out)
