@@ -21,7 +21,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(noscript|template)\b.*?</\2\s*>", re.DOTALL | re.IGNORECASE)
+#: A head ends with its end tag or, where that is left out, before the first thing that can't stand in a head.
+HEAD = re.compile(
+    r"<head\b(?:(?!<body\b).)*?</head\s*>"
+    r"|<head\b[^>]*>(?:\s+|<title\b.*?</title\s*>|<(?:base|link|meta)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>)*+", re.DOTALL | re.IGNORECASE)
 BREAKS = re.compile(r"<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre))\b[^>]*>", re.IGNORECASE)
 TAGS = re.compile(r"</?[a-zA-Z!][^>]*>?")
 SPACES = re.compile(r"[^\S\n]+")
@@ -31,9 +35,14 @@ LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.IGNORECASE
 LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts, styles and head."""
+    return HEAD.sub("", HIDDEN.sub("", page))
+
+
 def plain_text(page: str) -> str:
     """Readable text of a page: no markup, scripts, styles or head; one line per block."""
-    text = TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub("", page)))
+    text = TAGS.sub("", BREAKS.sub("\n", visible(page)))
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
 
 
@@ -43,7 +52,7 @@ def page_metadata(page: str) -> dict:
     return {
         "title": LINES.sub(" ", html.unescape(title[1])).strip() if title else None,
         "lang": language[1] if language else None,
-        "links": [html.unescape("".join(m)) for m in LINKS.findall(HIDDEN.sub("", page))]}
+        "links": [html.unescape("".join(m)) for m in LINKS.findall(visible(page))]}
 
 
 def digest(data: bytes) -> str:

@@ -34,3 +34,12 @@ def test_records_refer_to_their_response(spark, tmp_path):
     written = b"".join(gzip.open(tmp_path / "out" / f.file).read() for f in files)
     assert written.count(b"WARC/1.0\r\n") == 8 and f"{text.headers}\r\n{text.content}\r\n\r\n".encode() in written
     assert warc.derived_records(warc.responses(pages.limit(0))).count() == 0
+
+
+def test_a_head_without_end_tag_ends_where_the_body_begins():
+    head = '<html><head><meta content="a > b"><title>A <b> title</title><script>"<p>"</script>\n<link rel=x>'
+    for start in ("<body>", "", "<body class=x><!-- </head> -->"):
+        page = f"{head}{start}<p>one</p><a href=/x>two</a>"
+        assert warc.plain_text(page) == "one\ntwo" and warc.page_metadata(page)["links"] == ["/x"]
+    assert warc.plain_text(f"{head}bare text<p>one") == "bare text\none"
+    assert warc.plain_text("<p>one<script>two") == warc.plain_text("<p>one<!-- two") == "one"
