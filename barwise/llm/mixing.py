@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 STREAM_PARTS = 4096
 SHARD_SLOTS = 1024
 SHUFFLE_ROUNDS = 12
+#: Column that tells rows apart whose doc_id is null or repeated.
+ROW = "row_key"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,11 @@ class Mix:
     block_words: int
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, written together so that every later read agrees."""
+    return kept(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Share the words of the whole corpus out over its sources.
 
@@ -66,6 +73,10 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
         F.least(F.col("most").cast("double"), F.col("weight") * F.col("level")).alias("target"))
 
 
+def _row_key(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == ROW]
+
+
 def _streams(sizes: DataFrame) -> DataFrame:
     """Add ``start``, the words of the source before each document, without one task per source."""
     parts = Window.partitionBy("source_no", "part").orderBy("doc_id", "row_hash")
@@ -79,7 +90,7 @@ def _streams(sizes: DataFrame) -> DataFrame:
         .withColumn("part_start", F.sum("words").over(
             Window.partitionBy("source_no").orderBy("part")) - F.col("words")))
     return in_part.join(totals.drop("words"), ["source_no", "part"]).select(
-        "doc_id", "size", "source_no", "part", "row_no", (F.col("part_start") + F.col("before")).alias("start"))
+        "doc_id", *_row_key(sizes), "size", "source_no", "part", "row_no", (F.col("part_start") + F.col("before")).alias("start"))
 
 
 def _unit(*cols: Column) -> Column:
@@ -151,7 +162,7 @@ def mix_sources(docs: DataFrame, block_words: int = 64, max_repeats: int = 3, se
     documents. Equal input gives an equal mix, however it is partitioned.
     """
     sized = kept(docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("row_hash"),
+        "doc_id", *_row_key(docs), "source", F.xxhash64("text").alias("row_hash"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
     sources = kept(source_targets(sized, max_repeats), "source-targets")
     numbered = sized.join(sources.select(F.col("source").alias("of"), "source_no"), F.col("source").eqNullSafe(F.col("of")))
@@ -182,13 +193,15 @@ def taken_words(mix: Mix) -> DataFrame:
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as documents: copy n of a document has the blocks taken at least n times.
 
-    Columns are those of ``docs``, which must have one row per doc_id; ``text`` keeps the
-    white space between the words it takes and ``n_chars``, where there is one, its length.
+    ``docs`` comes from ``numbered``, as do the documents that ``mix`` was planned for, so
+    that each row gets its own blocks whatever its doc_id. Columns are those of ``docs``;
+    ``text`` keeps the white space between the words it takes and ``n_chars``, where there
+    is one, its length.
     Documents of which the mix takes nothing are left out.
     """
     size = mix.block_words
     takes = (
-        _block_takes(mix).groupBy("doc_id", "start")
+        _block_takes(mix).groupBy(ROW, "start")
         .agg(F.sort_array(F.collect_list(F.struct("block", "taken"))).alias("blocks"))
         .withColumn("copy", F.explode(F.expr("sequence(1L, array_max(blocks.taken))"))))
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
@@ -196,7 +209,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         pieces, int(greatest(b.block * {size} - start, 0L) + 1),
         int((b.block + 1) * {size} - greatest(b.block * {size}, start))), '')), '')""")
     mixed = (
-        docs.withColumn("pieces", pieces).join(takes.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"))
+        docs.withColumn("pieces", pieces).join(takes, ROW)
         .withColumn("text", cut))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -112,10 +112,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without the documents whose group has one with a smaller doc_id.
+    """Of each group the one row with the smallest doc_id, and all rows without a doc_id.
 
-    Rows without a doc_id can't be told apart and stay.
+    Of rows that share a doc_id, one stays for each group that it is the smallest of.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
+    rows = kept(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    named = rows.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row_key")).alias("doc_id"), "text")
+    groups = near_duplicate_groups(named, shingle_words, max_bits)
+    return rows.join(groups.filter("doc_id <> component_id").select("doc_id.row_key"), "row_key", "left_anti").select(
         *docs.columns)

@@ -32,7 +32,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and thin out documents, block by block, so that sources reach their target weights."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    rows = mixing.numbered(docs)
+    return mixing.mixed_documents(rows, mixing.mix_sources(rows)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_permutation_visits_every_block_once(spark):
 
 
 def test_mixed_texts_hold_the_taken_words(spark, corpus):
-    docs = spark.createDataFrame(corpus, DOCS)
+    docs = mixing.numbered(spark.createDataFrame(corpus, DOCS))
     mix = mixing.mix_sources(docs)
     taken = {r.doc_id: r.taken for r in mixing.taken_words(mix).collect()}
     found = dict.fromkeys(taken, 0)
@@ -72,3 +72,12 @@ def test_mixed_texts_hold_the_taken_words(spark, corpus):
         found[r.doc_id] += len(r.text.split())
     assert found == taken
     assert mixing.taken_words(mixing.mix_sources(docs.limit(0))).count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_get_their_own_words(spark):
+    rows = [(i, " ".join(f"{name}{w}" for w in range(100)), "one source") for name, i in (("a", None), ("b", None), ("c", 1), ("d", 1), ("d", 1), ("e", 2))]
+    docs = mixing.numbered(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    mix = mixing.mix_sources(docs)
+    mixed = [(r.doc_id, w) for r in mixing.mixed_documents(docs, mix).collect() for w in r.text.split()]
+    assert len(mixed) == sum(r.taken for r in mixing.taken_words(mix).collect()) > 500
+    assert {(i, w[0]) for i, w in mixed} == {(i, t[0]) for i, t, _ in rows}

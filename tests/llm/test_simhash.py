@@ -69,3 +69,10 @@ def test_one_document_of_each_group_stays(spark):
                                  "doc_id long, text string")
     assert sorted((r.doc_id or 0) for r in simhash.drop_near_duplicates(docs).collect()) == [0, 1, 2]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    docs = spark.createDataFrame(
+        [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "quite another text"), (3, "quite another text")],
+        "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(1, "a b c d"), (2, "quite another text")]
