@@ -61,6 +61,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkFolder:
+    """A new folder under the checkpoint root; it can remove itself, and nothing else."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self.path = spark, work_path(spark, name)
+
+    def remove(self) -> None:
+        hpath = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        hpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
