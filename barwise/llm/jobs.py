@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import decontaminate, language, mixing, neighbours, repeats, simhash, token_files, toxicity, warc
+from barwise.llm import byte_tokens, clusters, decontaminate, language, mixing, neighbours, repeats, simhash, token_files, toxicity, warc
 from barwise.llm.tables import read_table
 from barwise.session import work_path
 
@@ -77,6 +77,28 @@ def derive_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.derived_records(warc.responses(read_table(spark, tables_dir, "pages")))
 
 
+def cluster_embeddings(spark: SparkSession, tables_dir: str, k: int = 40, rounds: int = 5) -> DataFrame:
+    """Cluster, distance and inertia of every embedding of 64 finite components, in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), clusters.integer_vectors(F.col("embedding"), 64, 256).alias("vector")).dropna(subset="vector")
+    found, centroids = clusters.cluster_vectors(vectors, clusters.hashed_seeds(vectors, k, seed=2), rounds)
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())], "cluster int, places string")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row for each cluster
+    of_clusters = inertia.join(digests, "cluster").select(
+        "cluster", "cluster_inertia", "inertia", F.sha2("places", 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(of_clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level token ids of every document, and what they decode to, as digests."""
+    docs = read_table(spark, tables_dir, "documents")
+    tokenizer = byte_tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_tokens.decode(byte_tokens.encode(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that repeat anywhere."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400).select(
