@@ -57,14 +57,14 @@ def _encoding(tokenizer: ByteTokenizer) -> tiktoken.Encoding:
 
 
 @cache
-def disputed_characters(pattern: str) -> regex.Pattern:
+def disputed_characters(pattern: str) -> frozenset[str]:
     """Characters that the encoder and the ``regex`` module, by their Unicode versions, put into different classes."""
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    single, found = {bytes([i]): i for i in range(256)}, {"\ufffe"}
+    single, found = {bytes([i]): i for i in range(256)}, set()
     for kind in set(re.findall(r"\\[pP]\{\w+\}|\\[sSdDwW]", pattern)):
         encoder = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single, special_tokens={})
         found |= set(encoder.decode(encoder.encode_ordinary(every))) ^ set(regex.findall(kind, every))
-    return regex.compile("[" + regex.escape("".join(sorted(found)), special_only=True, literal_spaces=True) + "]")
+    return frozenset(found)
 
 
 def boundaries(text: str, pattern: str) -> np.ndarray:
@@ -95,7 +95,7 @@ def _chunks(docs: DataFrame, tokenizer: ByteTokenizer, chunk: int, overlap: int,
         for batch in batches:
             for k in range(len(batch)):
                 text = batch.column(2)[k].as_py().decode(errors="replace")
-                starts = [0] if disputed.search(text) else range(0, len(text), chunk)
+                starts = range(0, len(text), chunk) if disputed.isdisjoint(text) else [0]
                 parts = [text] if len(starts) == 1 else [text[s:s + chunk + overlap] for s in starts]
                 row, doc_id = (pa.array([batch.column(c)[k].as_py()] * len(parts), batch.column(c).type) for c in (0, 1))
                 yield pa.RecordBatch.from_arrays([row, doc_id, pa.array(range(len(parts)), pa.int32()), pa.array(parts)],
