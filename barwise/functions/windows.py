@@ -30,6 +30,16 @@ def spread_by_key(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def param(value: Column | float | int | bool | str) -> Column:
+    """A setting as a column: one value for all rows, or a column that is constant within each series."""
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def key_schema(df: DataFrame, keys: Sequence[str]) -> str:
+    """The key columns of ``df`` as the start of a schema."""
+    return ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+
+
 def series_window(keys: Sequence[str] = (KEY,), time: str = TIME) -> WindowSpec:
     """Rows of one series in time order."""
     return Window.partitionBy(*keys).orderBy(time)
@@ -62,6 +72,53 @@ def roll(agg, x: Column | str, n: int, w: WindowSpec) -> Column:
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
 
 
+def _parts(n: int, shorter: Sequence[int]) -> int | None:
+    """The longest shorter window that ``n`` is a multiple of."""
+    return max((m for m in shorter if n % m == 0 and m < n), default=None)
+
+
+def longer_sums(df: DataFrame, x: str, windows: dict[int, str], w: WindowSpec, first: int = 10) -> DataFrame:
+    """Sums of ``x`` over trailing windows, NULL unless all rows exist; ``windows`` maps lengths to columns.
+
+    Spark adds up the whole frame again for every row. So only ``first`` rows are summed
+    that way; a longer window adds the sums of the windows that it consists of.
+    """
+    sums = {first: f"__{x}_sum{first}"} if any(n % first == 0 and n > first for n in windows) else {}
+    for n, c in sums.items():
+        df = df.withColumn(c, roll(F.sum, x, n, w))
+    for n in sorted(windows):
+        m = _parts(n, list(sums))
+        total = sum((F.lag(sums[m], m * i).over(w) for i in range(1, n // m)), F.col(sums[m])) if m else roll(F.sum, x, n, w)
+        df, sums[n] = df.withColumn(windows[n], total), windows[n]
+    return df.drop(f"__{x}_sum{first}")
+
+
+def longer_deviations(df: DataFrame, x: str, windows: dict[int, str], w: WindowSpec) -> DataFrame:
+    """Sample standard deviations of ``x`` over trailing windows, NULL unless all rows exist.
+
+    A window that consists of shorter ones merges their means and deviations. Nothing is
+    subtracted from running totals, so equal values still deviate by exactly 0.
+    """
+    done: dict[int, str] = {}
+    for n in sorted(windows):
+        m, out = _parts(n, list(done)), windows[n]
+        if m:
+            earlier = [(F.lag(f"__{done[m]}_mean", m * i).over(w), F.lag(done[m], m * i).over(w)) for i in range(1, n // m)]
+            df = df.withColumns({f"__{out}_m{i}": mean for i, (mean, _) in enumerate(earlier, 1)}
+                                | {f"__{out}_s{i}": deviation for i, (_, deviation) in enumerate(earlier, 1)})
+            base = F.col(f"__{done[m]}_mean")
+            apart = [F.lit(0.0), *(F.col(f"__{out}_m{i}") - base for i in range(1, n // m))]
+            centre = sum(apart) / len(apart)
+            within = [F.col(done[m]), *(F.col(f"__{out}_s{i}") for i in range(1, n // m))]
+            squares = sum(s * s * (m - 1) for s in within) + sum((a - centre) * (a - centre) for a in apart) * m
+            df = df.withColumns({out: F.sqrt(squares / (n - 1)), f"__{out}_mean": base + centre}).drop(
+                *(f"__{out}_{kind}{i}" for kind in "ms" for i in range(1, n // m)))
+        else:
+            df = df.withColumns({out: roll(F.stddev_samp, x, n, w), f"__{out}_mean": roll(F.avg, x, n, w)})
+        done[n] = out
+    return df.drop(*(f"__{c}_mean" for c in windows.values()))
+
+
 def ratio(a: Column, b: Column) -> Column:
     """``a / b`` that yields NULL instead of failing when ``b`` is 0."""
     return F.try_divide(a, b)

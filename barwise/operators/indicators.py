@@ -13,11 +13,12 @@ tables hold.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.windows import (drop_helpers, ema, emas, log_ratio, ratio, roll,
+from barwise.functions.windows import (KEY, drop_helpers, ema, emas, log_ratio, longer_deviations, longer_sums, ratio,
                                        running, series_window, smoothed_window, trailing)
 
 SQRT_252 = math.sqrt(252.0)
@@ -35,22 +36,22 @@ FEATURE_TABLE_SCHEMA = ", ".join(
     for c in FEATURE_TABLE_COLUMNS)
 
 
-def log_returns(df: DataFrame, horizons=(1, 5, 21), price: str = "close") -> DataFrame:
+def log_returns(df: DataFrame, horizons=(1, 5, 21), price: str = "close", keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``return_{h}d = ln(close / close h bars earlier)``; NULL for the first h bars."""
-    w = series_window()
+    w = series_window(keys)
     return df.withColumns({f"return_{h}d": log_ratio(F.col(price), F.lag(price, h).over(w))
                            for h in horizons})
 
 
 def rolling_volatility(df: DataFrame, windows=(21, 63), returns: str = "return_1d",
-                       bars_per_year: int = 252) -> DataFrame:
+                       bars_per_year: int = 252, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Annualised sample standard deviation of daily returns over n bars.
 
     Needs ``return_1d``; NULL until n returns exist (zero-based row n).
     """
-    w = series_window()
     scale = math.sqrt(bars_per_year)
-    return df.withColumns({f"vol_{n}d": roll(F.stddev_samp, returns, n, w) * scale for n in windows})
+    df = longer_deviations(df, returns, {n: f"vol_{n}d" for n in windows}, series_window(keys))
+    return df.withColumns({f"vol_{n}d": F.col(f"vol_{n}d") * scale for n in windows})
 
 
 def volatility_ratio(df: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def volatility_ratio(df: DataFrame) -> DataFrame:
 
 
 def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None = None,
-        keep_helpers: bool = False) -> DataFrame:
+        keep_helpers: bool = False, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Relative strength index smoothed from the first price change.
 
     Gains and losses of the close difference are each smoothed with
@@ -70,31 +71,44 @@ def rsi(df: DataFrame, period: int = 14, price: str = "close", out: str | None =
     however long the close stays flat.
     """
     out = out or f"rsi_{period}"
-    w = series_window()
-    diff = F.col(price) - F.lag(price, 1).over(w)
+    df = _changes(df, price, out, keys)
+    df = emas(df, _change_averages(out, period), keys=keys)
+    df = _rsi_value(df, period, out, keys)
+    return df if keep_helpers else drop_helpers(df)
+
+
+def _changes(df: DataFrame, price: str, out: str, keys: Sequence[str]) -> DataFrame:
+    """Gain and loss of each bar against the one before it."""
+    diff = F.col(price) - F.lag(price, 1).over(series_window(keys))
+    return df.withColumns({f"__{out}_gain": F.when(diff.isNotNull(), F.greatest(diff, F.lit(0.0))),
+                           f"__{out}_loss": F.when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0)))})
+
+
+def _change_averages(out: str, period: int) -> dict:
+    return {f"__{out}_{c}_s": (f"__{out}_{c}", 1.0 / period, 0) for c in ("gain", "loss")}
+
+
+def _rsi_value(df: DataFrame, period: int, out: str, keys: Sequence[str]) -> DataFrame:
     g, l = f"__{out}_gain", f"__{out}_loss"
-    df = df.withColumn(g, F.when(diff.isNotNull(), F.greatest(diff, F.lit(0.0))))
-    df = df.withColumn(l, F.when(diff.isNotNull(), F.greatest(-diff, F.lit(0.0))))
-    df = emas(df, {g + "_s": (g, 1.0 / period, 0), l + "_s": (l, 1.0 / period, 0)})
     gain, loss = F.col(g + "_s"), F.col(l + "_s")
     value = F.when((loss == 0) & (gain > 0), F.lit(100.0)).otherwise(ratio(gain * 100.0, gain + loss))
     at_change = F.when(F.col(g) + F.col(l) > 0, value)
-    so_far = running(smoothed_window(1.0 / period))
+    so_far = running(smoothed_window(1.0 / period, keys))
     df = df.withColumn(out, F.when(F.count(g).over(so_far) >= period, F.last(at_change, ignorenulls=True).over(so_far)))
-    df = df.drop(g, l, g + "_s", l + "_s")
-    return df if keep_helpers else drop_helpers(df)
+    return df.drop(g, l, g + "_s", l + "_s")
 
 
-def rate_of_change(df: DataFrame, n: int = 10, price: str = "close") -> DataFrame:
+def rate_of_change(df: DataFrame, n: int = 10, price: str = "close", keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``roc_n = 100 * (close / close n bars earlier - 1)``."""
-    w = series_window()
+    w = series_window(keys)
     return df.withColumn(f"roc_{n}", (ratio(F.col(price), F.lag(price, n).over(w)) - 1.0) * 100.0)
 
 
-def moving_averages(df: DataFrame, windows=(50, 200), price: str = "close") -> DataFrame:
+def moving_averages(df: DataFrame, windows=(50, 200), price: str = "close",
+                    keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Simple moving averages of the close; NULL until n bars exist."""
-    w = series_window()
-    return df.withColumns({f"sma_{n}": roll(F.avg, price, n, w) for n in windows})
+    df = longer_sums(df, price, {n: f"sma_{n}" for n in windows}, series_window(keys))
+    return df.withColumns({f"sma_{n}": F.col(f"sma_{n}") / n for n in windows})
 
 
 def sma_ratio(df: DataFrame) -> DataFrame:
@@ -113,25 +127,34 @@ def ema_of_close(df: DataFrame, span: int = 12, price: str = "close") -> DataFra
 
 
 def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
-         price: str = "close", keep_helpers: bool = False) -> DataFrame:
+         price: str = "close", keep_helpers: bool = False,
+         keys: Sequence[str] = (KEY,)) -> DataFrame:
     """MACD line (EMA fast - EMA slow), its EMA signal line and the histogram.
 
     No warm-up mask: all three are 0 at the first bar.
     """
-    df = emas(df, {"__ema_fast": (price, 2.0 / (fast + 1.0), 0), "__ema_slow": (price, 2.0 / (slow + 1.0), 0)})
-    df = df.withColumn("macd_line", F.col("__ema_fast") - F.col("__ema_slow"))
-    df = ema(df, "macd_line", "macd_signal", span=signal)
-    df = df.withColumn("macd_hist", F.col("macd_line") - F.col("macd_signal"))
-    df = df.drop("__ema_fast", "__ema_slow")
+    df = emas(df, _trend_averages(fast, slow, price), keys=keys)
+    df = _macd_lines(df, signal, keys)
     return df if keep_helpers else drop_helpers(df)
 
 
-def volume_zscore(df: DataFrame, n: int = 21, volume: str = "volume") -> DataFrame:
+def _trend_averages(fast: int, slow: int, price: str) -> dict:
+    return {"__ema_fast": (price, 2.0 / (fast + 1.0), 0), "__ema_slow": (price, 2.0 / (slow + 1.0), 0)}
+
+
+def _macd_lines(df: DataFrame, signal: int, keys: Sequence[str]) -> DataFrame:
+    df = df.withColumn("macd_line", F.col("__ema_fast") - F.col("__ema_slow")).drop("__ema_fast", "__ema_slow")
+    df = ema(df, "macd_line", "macd_signal", span=signal, keys=keys)
+    return df.withColumn("macd_hist", F.col("macd_line") - F.col("macd_signal"))
+
+
+def volume_zscore(df: DataFrame, n: int = 21, volume: str = "volume",
+                  keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``(volume - mean) / sample std`` over the current bar and the n-1 before.
 
     NULL for the first n-1 bars and when all n volumes are equal.
     """
-    w = series_window()
+    w = series_window(keys)
     v = F.col(volume).cast("double")
     frame = trailing(w, n)
     full = F.count(v).over(frame) == n
@@ -139,48 +162,49 @@ def volume_zscore(df: DataFrame, n: int = 21, volume: str = "volume") -> DataFra
     return df.withColumn("volume_zscore", F.when(full, z))
 
 
-def forward_target(df: DataFrame, horizon: int = 5, price: str = "close") -> DataFrame:
+def forward_target(df: DataFrame, horizon: int = 5, price: str = "close",
+                   keys: Sequence[str] = (KEY,)) -> DataFrame:
     """``target_return = ln(close h bars later / close)`` and its up label.
 
     ``target_label`` is 1 when the return is positive, else 0 (also when it
     is NULL at the end of the series).
     """
-    w = series_window()
+    w = series_window(keys)
     r = log_ratio(F.lead(price, horizon).over(w), F.col(price))
     return (df.withColumn("target_return", r)
             .withColumn("target_label", F.when(F.col("target_return") > 0, 1).otherwise(0).cast("int")))
 
 
-def all_indicators(bars: DataFrame, horizon: int = 5) -> DataFrame:
+def all_indicators(bars: DataFrame, horizon: int = 5, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Every indicator and the forward target on whole series (no row drop).
 
-    The date-ordered windows come first and share one sort; the smoothed
-    indicators (RSI, MACD) follow on the shared EMA block order, which costs
-    one more sort for all of them together.
+    The date-ordered windows come first and share one sort; the averages behind
+    RSI and MACD follow together on the shared EMA block order, which costs one
+    more sort.
     """
-    df = log_returns(bars)
-    df = rolling_volatility(df)
-    df = volatility_ratio(df)
-    df = rate_of_change(df)
-    df = moving_averages(df)
-    df = sma_ratio(df)
-    df = price_to_sma(df)
-    df = volume_zscore(df)
-    df = forward_target(df, horizon)
-    df = rsi(df, keep_helpers=True)
-    df = macd(df, keep_helpers=True)
-    return drop_helpers(df)
-
-
-def build_features(bars: DataFrame, horizon: int = 5) -> DataFrame:
+    df = log_returns(bars, keys=keys)
+    df = rate_of_change(df, keys=keys)
+    df = volume_zscore(df, keys=keys)
+    df = _changes(df, "close", "rsi_14", keys)
+    df = forward_target(df, horizon, keys=keys)
+    df = moving_averages(df, keys=keys)
+    df = price_to_sma(sma_ratio(df)).drop("sma_50", "sma_200")
+    df = volatility_ratio(rolling_volatility(df, keys=keys))
+    df = emas(df, _change_averages("rsi_14", 14) | _trend_averages(12, 26, "close"), keys=keys)
+    df = _rsi_value(df, 14, "rsi_14", keys)
+    return drop_helpers(_macd_lines(df, 9, keys))
+
+
+def build_features(bars: DataFrame, horizon: int = 5, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """The complete-row feature table regimes and models train on.
 
     Indicators are computed on each whole series first, then every row with
     a NULL column is dropped, so the smoothed columns have seen the dropped
     warm-up bars.  A series of n bars without interior gaps keeps n - 204 rows.
+    Keys besides the symbol come first.
     """
-    df = all_indicators(bars, horizon).select(*FEATURE_TABLE_COLUMNS)
-    return df.dropna()
+    more = [k for k in keys if k not in FEATURE_TABLE_COLUMNS]
+    return all_indicators(bars, horizon, keys).select(*more, *FEATURE_TABLE_COLUMNS).dropna()
 
 
 def feature_columns(df: DataFrame) -> list[str]:

@@ -29,17 +29,22 @@ def classify(fwd: Column, threshold: float | Column) -> Column:
     return F.when(fwd > thr, 1).when(fwd < -thr, -1).otherwise(0).cast("int")
 
 
-def ternary_labels(df: DataFrame, horizon: int = 5, threshold: float = 0.002,
-                   price: str = "close", keys: Sequence[str] = (KEY,)) -> DataFrame:
+def ternary_labels(df: DataFrame, horizon: int | Column = 5, threshold: float | Column = 0.002,
+                   price: str = "close", keys: Sequence[str] = (KEY,), horizons: Sequence[int] = ()) -> DataFrame:
     """Forward simple return over ``horizon`` rows and its class.
 
     With a close column ``fwd_return = close h rows later / close - 1``;
     without one, the sum of ``returns`` over the next ``horizon`` rows (all
     must exist).  Rows without a forward return are dropped.
+
+    Where the horizon is a column, ``horizons`` lists the values it takes, since Spark
+    looks ahead by constant numbers of rows only.
     """
     w = series_window(keys)
     if price in df.columns:
-        fwd = F.lead(price, horizon).over(w) / F.col(price) - 1.0
+        later = (F.lead(price, horizon).over(w) if isinstance(horizon, int) else
+                 F.coalesce(*[F.when(horizon == h, F.lead(price, h).over(w)) for h in horizons]))
+        fwd = later / F.col(price) - 1.0
     elif "returns" in df.columns:
         frame = w.rowsBetween(1, horizon)
         fwd = F.when(F.count("returns").over(frame) == horizon, F.sum("returns").over(frame))

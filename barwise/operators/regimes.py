@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.functions.windows import KEY, TIME, running, series_window, spread_by_key, whole
+from barwise.functions.windows import KEY, TIME, key_schema, param, running, series_window, spread_by_key, whole
 from barwise.session import checkpoint_root
 
 # The four regime features (default) and the names of ranked regimes.
@@ -64,11 +64,18 @@ def centroid_array(centroids: Sequence[Sequence[float]]) -> Column:
     return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centroids])
 
 
-def nearest_centroid(zcols: Sequence[str], centroids: Column) -> Column:
+def nearest_centroid(zcols: Sequence[str] | Column, centroids: Column) -> Column:
     """Index of the centroid at the smallest Euclidean distance.
 
-    Ties go to the lower index; NULL when any coordinate is NULL.
+    ``zcols`` names the coordinates, or is an array of them. Ties go to the lower index;
+    NULL when any coordinate is NULL.
     """
+    if isinstance(zcols, Column):
+        dists = F.transform(centroids, lambda c: F.sqrt(F.aggregate(
+            F.zip_with(zcols, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d)))
+        known = ~F.exists(zcols, lambda x: x.isNull())
+        return F.when(known, (F.array_position(dists, F.array_min(dists)) - 1).cast("int"))
+
     def dist(c):
         return F.sqrt(sum((F.col(z) - c[i]) * (F.col(z) - c[i]) for i, z in enumerate(zcols)))
 
@@ -188,56 +195,51 @@ def kmeans_fit(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 300):
     return c, labels
 
 
-MODEL_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("regime", T.IntegerType()),
-    T.StructField("centroid", T.ArrayType(T.DoubleType())),
-    T.StructField("size", T.LongType()),
-])
-
+def fit_regime_model(z: DataFrame, zcols: Sequence[str] | Column, k: int | Column = 3, seed: int | Column = 42,
+                     max_iter: int = 300, rank_by: str = "return_1d", keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Per-series k-means on standardized columns (or an array of them).
 
-def fit_regime_model(z: DataFrame, zcols: Sequence[str], k: int = 3, seed: int = 42,
-                     max_iter: int = 300, rank_by: str = "return_1d") -> DataFrame:
-    """Per-symbol k-means on standardized columns.
-
-    Returns one row per ``(symbol, regime)``: the centroid (in ``zcols``
-    order) and the rows assigned.  Clusters are numbered by ascending mean of
-    ``rank_by`` over their rows, ties by the lower original index; empty
-    clusters rank last.  Symbols with fewer than ``k`` rows give no rows.
+    Returns one row per series and ``regime``: the ``centroid`` (in ``zcols``
+    order) and the rows assigned (``size``).  Clusters are numbered by ascending
+    mean of ``rank_by`` over their rows, ties by the lower original index; empty
+    clusters rank last.  Series with fewer than ``k`` rows give no rows.
     """
-    zcols = list(zcols)
+    point = zcols if isinstance(zcols, Column) else F.array(*zcols)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.dropna(subset=zcols).sort_values(TIME)
-        if len(pdf) < k:
-            return pd.DataFrame(columns=["symbol", "regime", "centroid", "size"])
-        x = pdf[zcols].to_numpy(dtype=float)
-        centers, labels = kmeans_fit(x, k, seed, max_iter)
-        ranks_by = pdf[rank_by].to_numpy(dtype=float)
-        sizes = np.bincount(labels, minlength=k)
-        means = [ranks_by[labels == j].mean() if sizes[j] else np.inf for j in range(k)]
-        order = sorted(range(k), key=lambda j: (means[j], j))
+        pdf = pdf.sort_values(TIME)
+        n = int(pdf["k"].iloc[0])
+        if len(pdf) < n:
+            return pd.DataFrame(columns=[*keys, "regime", "centroid", "size"])
+        centers, labels = kmeans_fit(np.stack(pdf["point"]), n, int(pdf["seed"].iloc[0]), max_iter)
+        ranks_by = pdf["rank_by"].to_numpy(dtype=float)
+        sizes = np.bincount(labels, minlength=n)
+        means = [ranks_by[labels == j].mean() if sizes[j] else np.inf for j in range(n)]
+        order = sorted(range(n), key=lambda j: (means[j], j))
         return pd.DataFrame({
-            "symbol": pdf["symbol"].iloc[0],
-            "regime": np.arange(k, dtype="int32"),
+            **{key: pdf[key].iloc[0] for key in keys},
+            "regime": np.arange(n, dtype="int32"),
             "centroid": [centers[j].tolist() for j in order],
             "size": [int(sizes[j]) for j in order],
         })
 
-    return spread_by_key(z.select(KEY, TIME, rank_by, *zcols)).groupBy(KEY).applyInPandas(fit, MODEL_SCHEMA)
+    rows = z.select(*keys, TIME, F.col(rank_by).alias("rank_by"), point.alias("point"), param(k).alias("k"),
+                    param(seed).alias("seed")).where(~F.exists("point", lambda x: x.isNull() | F.isnan(x)))
+    return spread_by_key(rows, keys).groupBy(*keys).applyInPandas(
+        fit, f"{key_schema(z, keys)}, regime int, centroid array<double>, size long")
 
 
-def assign_fitted(df: DataFrame, model: DataFrame, zcols: Sequence[str],
-                  names: Sequence[str] = REGIME_NAMES) -> DataFrame:
-    """Label rows with their symbol's nearest fitted centroid.
+def assign_fitted(df: DataFrame, model: DataFrame, zcols: Sequence[str] | Column,
+                  names: Sequence[str] = REGIME_NAMES, keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Label rows with their series' nearest fitted centroid.
 
-    The model has one row per symbol and regime; it is folded to one row per
-    symbol (an ordered array of centroids) and joined on the symbol.
+    The model has one row per series and regime; it is folded to one row per
+    series (an ordered array of centroids) and joined on the keys.
     """
-    packed = (model.groupBy(KEY)
+    packed = (model.groupBy(*keys)
               .agg(F.sort_array(F.collect_list(F.struct("regime", "centroid"))).alias("__m"))
-              .select(KEY, F.transform("__m", lambda e: e["centroid"]).alias("__centroids")))
-    out = df.join(packed, KEY, "left")
+              .select(*keys, F.transform("__m", lambda e: e["centroid"]).alias("__centroids")))
+    out = df.join(packed, list(keys), "left")
     out = out.withColumn("regime", nearest_centroid(zcols, F.col("__centroids")))
     return out.withColumn("regime_label", label_of(F.col("regime"), names)).drop("__centroids")
 

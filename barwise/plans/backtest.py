@@ -21,7 +21,7 @@ from barwise.functions.windows import log_ratio, ratio, series_window
 from barwise.operators import performance as perf
 from barwise.operators import positions as pos
 from barwise.plans.bars import CLEAN_BARS_SQL
-from barwise.plans.common import load_bars, read_table
+from barwise.plans.common import load_bars, read_table, replace_table
 from barwise.session import checkpoint_root, work_path
 from barwise.sources.run_configs import normalised_configs, select_bars
 
@@ -228,9 +228,7 @@ def backtest_from_signals(spark: SparkSession, tables_dir: str, out_path: str |
     Writes the results table partitioned by symbol and returns it.
     """
     out_path = out_path or work_path(spark, "results")
-    res = stand_in_results(spark, tables_dir).select(*RESULT_COLUMNS)
-    res.write.mode("overwrite").partitionBy("symbol").parquet(out_path)
-    return spark.read.parquet(out_path).select(*RESULT_COLUMNS)
+    return replace_table(stand_in_results(spark, tables_dir).select(*RESULT_COLUMNS), out_path)
 
 
 def forward_fill_signal(spark: SparkSession, tables_dir: str) -> DataFrame:

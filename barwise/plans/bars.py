@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.plans.common import read_table
+from barwise.plans.common import read_table, replace_table
 from barwise.session import work_path
 from barwise.sources import raw_bars as rb
 from barwise.sources.run_configs import select_bars as select_config_bars
@@ -112,13 +112,11 @@ def load_clean_bars(spark: SparkSession, tables_dir: str, out_path: str | None =
     raw = read_table(spark, tables_dir, "raw_bars")
     fetches = read_table(spark, tables_dir, "bar_fetches")
     out_path = out_path or work_path(spark, "clean_bars")
-    bars = rb.clean_bars(raw)
-    (bars.repartition("symbol").write.mode("overwrite")
-     .partitionBy("symbol").parquet(f"{out_path}/bars"))
+    bars = replace_table(rb.clean_bars(raw).select(*rb.BAR_COLUMNS).repartition("symbol"), f"{out_path}/bars")
     rb.incomplete_bar_counts(raw).write.mode("overwrite").parquet(f"{out_path}/incomplete_counts")
-    rb.requested_without_bars(raw, fetches, spark.read.parquet(f"{out_path}/bars")) \
+    rb.requested_without_bars(raw, fetches, bars) \
         .write.mode("overwrite").parquet(f"{out_path}/requested_without_bars")
-    return spark.read.parquet(f"{out_path}/bars").select(*rb.BAR_COLUMNS)
+    return bars
 
 
 def adjust_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

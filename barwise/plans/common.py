@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.functions.windows import spread_by_key
@@ -14,6 +16,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def replace_table(df: DataFrame, path: str, by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Write ``df`` as a table split by ``by`` in place of all that ``path`` held, and read it back.
+
+    The schema is declared, so symbols made of digits stay text and a table may be empty.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def load_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bars of every symbol, hash-partitioned by symbol.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import indicators as ind
 from barwise.plans.bars import CLEAN_BARS_SQL
-from barwise.plans.common import load_bars, read_table
+from barwise.plans.common import load_bars, read_table, replace_table
 from barwise.session import checkpoint_root, work_path
 from barwise.sources.raw_bars import clean_bars
 
@@ -180,9 +180,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | No
     out_path = out_path or work_path(spark, "features")
     checkpoint_root(spark)
     bars = load_bars(spark, tables_dir).checkpoint()
-    feats = ind.build_features(bars)
-    feats.write.mode("overwrite").partitionBy("symbol").parquet(f"{out_path}/features")
-    stored = spark.read.parquet(f"{out_path}/features").select(*ind.FEATURE_TABLE_COLUMNS)
+    stored = replace_table(ind.build_features(bars), f"{out_path}/features")
     kept = stored.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_kept"))
     total = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
     (total.join(kept, "symbol", "left")

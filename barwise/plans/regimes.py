@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
 from barwise.operators import regimes as rg
-from barwise.plans.common import load_bars
+from barwise.plans.common import load_bars, replace_table
 from barwise.plans.features import FEATURE_TABLE_SQL
 from barwise.session import checkpoint_root, work_path
 
@@ -175,11 +175,10 @@ def detect_market_regimes(spark: SparkSession, tables_dir: str, out_path: str |
     labelled = rg.assign_fitted(z, model, Z_COLUMNS)
     out_path = out_path or work_path(spark, "regimes")
     cols = [*ind.FEATURE_TABLE_COLUMNS, "regime", "regime_label"]
-    labelled.select(*cols).write.mode("overwrite").partitionBy("symbol").parquet(f"{out_path}/regimes")
-    stored = spark.read.parquet(f"{out_path}/regimes")
+    stored = replace_table(labelled.select(*cols), f"{out_path}/regimes")
     scored = stored.join(z.select("symbol", "date", *Z_COLUMNS), ["symbol", "date"])
     rg.exact_silhouette(scored, Z_COLUMNS, "regime").write.mode("overwrite").parquet(f"{out_path}/silhouette")
-    return stored.select(*cols)
+    return stored
 
 
 def pooled_regime_model(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -197,6 +196,4 @@ def pooled_regime_model(spark: SparkSession, tables_dir: str, out_path: str | No
         return spark.createDataFrame([], columns)
     rows, centres = rg.fit_pooled_regimes(z, Z_COLUMNS)
     centres.write.mode("overwrite").parquet(f"{out_path}/centres")
-    (rows.select("symbol", "date", "regime", "regime_label").repartition("symbol").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("symbol").parquet(f"{out_path}/regimes"))
-    return spark.read.schema(columns).parquet(f"{out_path}/regimes").select("symbol", "date", "regime", "regime_label")
+    return replace_table(rows.select("symbol", "date", "regime", "regime_label").repartition("symbol"), f"{out_path}/regimes")

@@ -80,20 +80,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a watermark) through Hadoop FS."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by :func:`write_text`; None if missing."""
+    """The content of a small text file; None if missing."""
     if not path_exists(spark, path):
         return None
     jvm = spark.sparkContext._jvm

@@ -205,8 +205,7 @@ def test_out_of_fold_backtest_trades_only_test_rows(spark):
 def test_strategy_job_saves_every_stage_of_a_setting(spark):
     tables, out = tables_dir("sf0.001"), tempfile.mkdtemp()
     metrics = strategy.run_strategy_backtest(spark, tables, out, n_trees=3).toPandas()
-    assert set(metrics.config_id) == {r.config_id for r in strategy.run_settings(spark, tables)}
+    assert set(metrics.config_id) == {r.config_id for r in strategy.run_settings(spark, tables).collect()}
     assert not metrics.duplicated(["config_id", "symbol"]).any()
-    base = f"{out}/config_id=1"
-    sizes = {s: spark.read.parquet(f"{base}/{s}").count() for s in ("bars", "features", "regimes", "results", "metrics")}
+    sizes = {s: spark.read.parquet(f"{out}/{s}").where("config_id = 1").count() for s in ("bars", "features", "regimes", "results", "metrics")}
     assert sizes["bars"] > sizes["features"] == sizes["regimes"] > sizes["results"] > 0 < sizes["metrics"]

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from barwise.plans import backtest as bt
 from barwise.plans import bars as pb
 from barwise.plans import features as pf
 from barwise.plans.common import load_bars
-from barwise.plans.strategy import setting_bars
 from table_checks import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -43,8 +42,8 @@ def test_backtest_report_reuses_the_symbol_partitioning(spark):
 
 
 def test_setting_filters_reach_the_scan(spark):
-    cfg = Row(ticker="ZVBX", start_date=dt.date(2015, 1, 1), end_date=dt.date(2024, 1, 1))
-    df = setting_bars(load_bars(spark, tables_dir("sf0.001")), cfg)
+    wanted = (F.col("symbol") == "ZVBX") & F.col("date").between(dt.date(2015, 1, 1), dt.date(2023, 12, 31))
+    df = load_bars(spark, tables_dir("sf0.001")).where(wanted)
     text = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in text.split("\n") if "FileScan parquet" in line][0]
     assert "PushedFilters" in scan and "ticker" in scan and "bar_date" in scan

@@ -90,10 +90,10 @@ def test_rebuild_ignores_what_is_stored(spark, tmp_path):
     expected = duck_df(exports.REBUILT_STORE_SQL, TABLES)
     assert_frames_match(exports.rebuild_stored_symbols(spark, tables_dir(TABLES), path), expected, ["symbol", "date"])
     forced = spark.read.parquet(f"{tables_dir(TABLES)}/bar_fetches.parquet").where("force_download").select("ticker").distinct()
-    wrong = spark.read.schema(store.STORE_SCHEMA).parquet(f"{path}/bars").join(
+    wrong = store.bar_table(spark, path).read().join(
         forced, F.col("symbol") == F.col("ticker"), "left_semi").withColumns(
         {"close": F.lit(-1.0), "fetched_at": F.lit(dt.datetime(2100, 1, 1)), "date": F.date_add("date", 1)})
-    store.upsert(spark, path, wrong.checkpoint(), "wrong")
+    store.upsert(store.bar_table(spark, path), wrong.checkpoint(), "wrong")
     assert_frames_match(exports.rebuild_stored_symbols(spark, tables_dir(TABLES), path), expected, ["symbol", "date"])
 
 
