@@ -209,3 +209,44 @@ def test_strategy_job_saves_every_stage_of_a_setting(spark):
     assert not metrics.duplicated(["config_id", "symbol"]).any()
     sizes = {s: spark.read.parquet(f"{out}/{s}").where("config_id = 1").count() for s in ("bars", "features", "regimes", "results", "metrics")}
     assert sizes["bars"] > sizes["features"] == sizes["regimes"] > sizes["results"] > 0 < sizes["metrics"]
+
+
+def test_regime_specialists_share_the_folds_of_the_single_model(spark, tmp_path):
+    tables, out = tables_dir("sf0.001"), str(tmp_path / "models")
+    found = pm.regime_specialist_models(spark, tables, out, n_trees=5).toPandas()
+    single = lb.fold_accuracy(md.walk_forward_predictions(pm.matrix(spark, tables), n_trees=5)).toPandas()
+    sums = found.groupby(["symbol", "fold"])[["test_rows", "single_correct"]].sum()
+    expected = single.set_index(["symbol", "fold"]).loc[sums.index]
+    assert len(sums) == len(single)
+    assert (sums.test_rows == expected.test_rows).all() and (sums.single_correct == expected.correct).all()
+    untrained = found[found.train_rows == 0]
+    assert (untrained.single_correct == untrained.specialist_correct).all()
+    assert found.specialist_correct.le(found.test_rows).all()
+    saved = {(r.symbol, r.regime_label) for r in spark.read.parquet(out).collect()}
+    assert saved >= set(zip(found.symbol, found.regime_label, strict=True))
+
+
+def test_specialists_learn_what_differs_between_regimes(spark):
+    """Made-up rows: the label follows the first feature in one regime and its opposite in the other."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        x, bull = rng.normal(size=13), bool(rng.integers(2))
+        rows.append(("AAA", D0 + dt.timedelta(days=i), int(np.sign(x[0])) * (1 if bull else -1), x.tolist(), "Bull" if bull else "Bear"))
+    m = spark.createDataFrame(rows, "symbol string, date date, target int, features array<double>, regime_label string")
+    special = md.fold_fits(m, n_trees=15, refit=False, split_by=("regime_label",)).toPandas()
+    single = md.fold_fits(m, n_trees=15, refit=False).toPandas()
+    assert len(special) == len(single) == 500
+    assert (special.prediction == special.target).mean() > 0.9 > 0.7 > (single.prediction == single.target).mean()
+
+
+def test_tuned_settings_cover_the_grid_and_are_ranked(spark):
+    tables = tables_dir("sf0.001")
+    found = strategy.tune_strategy_settings(spark, tables, n_trees=3).toPandas()
+    rows = pr.feature_rows(spark, tables).groupBy("symbol").count().toPandas().set_index("symbol")["count"]
+    for symbol, settings in found.groupby("symbol"):
+        assert sorted(settings["rank"]) == list(range(1, 9))
+        assert (settings.test_rows == 5 * ((rows[symbol] - settings.horizon) // 6)).all()
+        best_first = settings.sort_values("rank").sharpe.dropna()
+        assert best_first.is_monotonic_decreasing
+    assert set(found.symbol) == {s for s, n in rows.items() if n >= 16}
