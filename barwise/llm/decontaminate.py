@@ -199,6 +199,10 @@ def _matches(docs: DataFrame, items: list, max_share: float, recall: float, sche
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; see ``benchmark_matches``."""
-    hit = benchmark_matches(docs, benchmark, **settings).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item; see ``benchmark_matches``.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    text = F.sha2("text", 256)
+    hit = benchmark_matches(docs.select(text.alias("doc_id"), "text"), benchmark, **settings).select("doc_id").distinct()
+    return docs.join(hit, text == hit["doc_id"], "left_anti")

@@ -12,14 +12,19 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField, StructType
 
 from barwise.llm.tables import kept
+from barwise.session import WorkFolder
 
 WORDS = re.compile(r"\w+")
 #: Words in a larger share of the examples than this are compared by a matrix product, the others by their postings.
@@ -171,59 +176,105 @@ def _index(examples: DataFrame) -> tuple[np.ndarray, LabelledExamples]:
     return vocabulary, LabelledExamples(ids, vectors, toxic.tolist(), weights, base_rate)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> DataFrame:
-    """Score every row of ``docs(doc_id, text)`` from ``labels(doc_id, toxic)``.
+@dataclass
+class ToxicityVotes:
+    """Labelled examples ready to vote on texts; ``release`` frees their copies on the cluster."""
 
-    Returns ``doc_id, score, evidence``: one row per row of ``docs``, a probability, and
-    the nearest examples with their similarity. Labels that are null or not 0 or 1 are
-    ignored, as are labels without a document; without two classes of labels every score
-    is the smoothed share of toxic ones, as is that of texts without a word that examples
-    have. It learns from at most about ``max_labels`` labels, taken by a hash, few enough
-    to send to every task, so that no text moves; all their texts are examples.
-    """
+    shared: Broadcast
+    calibration: tuple[np.ndarray, np.ndarray] | None
+    base_rate: float
+
+    def release(self) -> None:
+        self.shared.destroy()
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """``doc_id, score, evidence`` for every row of ``texts(doc_id, text)``."""
+        shared, calibration, base_rate = self.shared, self.calibration, self.base_rate
+        example_type = shared.value[2]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = shared.value[1]
+            for batch in batches:
+                near = list(index.nearest_of_each([_query(shared.value[0], *word_counts(t)) for t in batch.column(1).to_pylist()])
+                            ) if calibration else [[]] * len(batch)
+                evidence = [[{"doc_id": index.ids[at], "similarity": c, "toxic": int(index.toxic[at])} for c, at in x[:EVIDENCE]]
+                            for x in near]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0),
+                     pa.array([float(np.interp(index.vote(x), *calibration)) if x else base_rate for x in near], pa.float64()),
+                     pa.array(evidence, to_arrow_type(evidence_type(example_type)))],
+                    names=["doc_id", "score", "evidence"])
+
+        schema = StructType([texts.schema["doc_id"], StructField("score", DoubleType()),
+                             StructField("evidence", evidence_type(example_type))])
+        return texts.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def evidence_type(id_type: DataType) -> ArrayType:
+    return ArrayType(StructType([StructField("doc_id", id_type), StructField("similarity", DoubleType()),
+                                 StructField("toxic", IntegerType())]))
+
+
+def _query(vocabulary: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a text that examples have, by their places in the vocabulary."""
+    at = np.searchsorted(vocabulary, words)
+    found = vocabulary[np.minimum(at, len(vocabulary) - 1)] == words if len(vocabulary) else np.zeros(len(words), bool)
+    return at[found], counts[found]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> ToxicityVotes:
+    """Learn from ``labels(doc_id, toxic)`` of ``docs(doc_id, text)``; see ``score_toxicity``."""
     known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     part = min(1.0, max_labels / max(1, known.count()))
     known = F.broadcast(known.filter(F.pmod(F.xxhash64(F.lit("label"), "doc_id"), F.lit(1 << 20)) < part * (1 << 20)))
-    examples = kept(_examples(docs, known), "labelled-words")
+    folder = WorkFolder(docs.sparkSession, "labelled-words")
+    written = _examples(docs, known)
+    written.write.parquet(folder.path)
+    examples = docs.sparkSession.read.schema(written.schema).parquet(folder.path)
     vocabulary, index = _index(examples)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index))
-    base_rate, indexed = index.base_rate, len(index.ids)
-
-    def query(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        vocabulary = shared.value[0]
-        at = np.searchsorted(vocabulary, words)
-        found = vocabulary[np.minimum(at, len(vocabulary) - 1)] == words if len(vocabulary) else np.zeros(len(words), bool)
-        return at[found], counts[found]
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index, docs.schema["doc_id"].dataType))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value[1]
         for batch in batches:
             ids, toxic, words, counts = (c.to_pylist() for c in batch.columns)
-            near = index.nearest_of_each([query(np.frombuffer(w, np.uint64), np.frombuffer(c, np.int32))
+            near = index.nearest_of_each([_query(shared.value[0], np.frombuffer(w, np.uint64), np.frombuffer(c, np.int32))
                                           for w, c in zip(words, counts, strict=True)], NEIGHBOURS + 1)
             yield pa.RecordBatch.from_pydict(
                 {"vote": [index.vote_without(*x) for x in zip(near, ids, toxic, strict=True)], "toxic": toxic},
                 pa.schema([("vote", pa.float64()), ("toxic", pa.int32())]))
 
     calibration = None
-    if indexed:
+    if index.ids:
         rows = examples.mapInArrow(votes, "vote double, toxic int").collect()
         calibration = index.calibrate(np.array([r["vote"] for r in rows]), np.array([r["toxic"] for r in rows], float))
-    del index, vocabulary
+    folder.remove()
+    return ToxicityVotes(shared, calibration, index.base_rate)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value[1]
-        for batch in batches:
-            near = list(index.nearest_of_each([query(*word_counts(t)) for t in batch.column(1).to_pylist()])
-                        ) if indexed else [[]] * len(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0),
-                 pa.array([float(np.interp(index.vote(x), *calibration)) if x else base_rate for x in near], pa.float64()),
-                 pa.array([[{"doc_id": index.ids[at], "similarity": c, "toxic": int(index.toxic[at])} for c, at in x[:EVIDENCE]]
-                           for x in near], pa.list_(pa.struct([
-                               ("doc_id", batch.column(0).type), ("similarity", pa.float64()), ("toxic", pa.int32())])))],
-                names=["doc_id", "score", "evidence"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, score double, "
-                                                         f"evidence array<struct<doc_id:{id_type},similarity:double,toxic:int>>")
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> DataFrame:
+    """Score every row of ``docs(doc_id, text)`` from ``labels(doc_id, toxic)``.
+
+    Returns ``doc_id, score, evidence``: one row per row of ``docs``, a probability, and
+    the nearest examples with their similarity. Labels that are null or not 0 or 1 are
+    ignored, as are labels without a document; a document with two labels, and each of
+    several documents that share a labelled id, is an example with each. Without two
+    classes of labels every score is the smoothed share of toxic ones, as is that of texts
+    without a word that examples have. Equal texts have equal scores. It learns from at
+    most about ``max_labels`` labels, taken by a hash, few enough to send to every task, so
+    that no text moves; all their texts are examples.
+    """
+    return fit_toxicity(docs, labels, max_labels).score(docs)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more, each judged by its own text.
+
+    Ids play no part but in finding the labelled texts, so null and repeated ones do no harm.
+    """
+    votes = fit_toxicity(docs, labels)
+    text = F.sha2("text", 256)
+    toxic = kept(votes.score(docs.select(text.alias("doc_id"), "text")).filter(F.col("score") >= threshold)
+                 .select("doc_id").dropna().distinct(), "toxic-texts")
+    votes.release()
+    return docs.join(toxic, text == toxic["doc_id"], "left_anti")
