@@ -16,8 +16,7 @@ from barwise.session import work_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents more likely toxic than not."""
-    scores = toxicity.score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(scores.filter("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
