@@ -10,7 +10,9 @@ in them stand in ascending order of doc_id.
 
 from __future__ import annotations
 
+import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from urllib.parse import urlsplit
@@ -39,8 +41,7 @@ class WordEncoder:
     """Encodes texts word by word, which gives the ids of the whole text.
 
     Holds for tokenizers whose tokens never span ASCII white space and that drop it.
-    Most words of a corpus repeat, so each is encoded once and then looked up; one in
-    capitals or before a comma or full stop is put together from what is known.
+    Most words of a corpus repeat, so each is encoded once and then looked up.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,16 +49,6 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, bytes]:
-        """A word in small ASCII letters and the mark behind it, or the word as it is."""
-        text = word.decode()
-        if text.isalpha():
-            return word.lower(), b""
-        if text[-1] in ".," and text[:-1].isalpha():
-            return word[:-1].lower(), word[-1:]
-        return word, b""
-
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as integers of ``id_type``."""
         words, known = [text.split() for text in texts], self.known
@@ -65,18 +56,15 @@ class WordEncoder:
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
             new = set().union(*words)
-        parts = {w: self.parts(w) for w in new}
-        unknown = list({x for pair in parts.values() for x in pair}.difference(known))
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-        width = self.id_type.itemsize
-        for word, code in zip(unknown, coded, strict=True):
-            known[word] = b"".join([i.to_bytes(width, "little") for i in code.ids])
-        known.update({w: known[a] + known[b] for w, (a, b) in parts.items()})
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        kind = self.id_type.char
+        known.update(zip(new, [array(kind, code.ids).tobytes() for code in coded], strict=True))
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own
     return WordEncoder(tokenizer_json)
 
 
