@@ -8,6 +8,7 @@ keep its address, date and payload digest; each also has a digest of its own blo
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import html
@@ -21,23 +22,47 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(noscript|template)\b.*?</\2\s*>", re.DOTALL | re.IGNORECASE)
+I = re.IGNORECASE
+#: What starts a part without visible text, and what ends it. Two of them only hide what is closed again.
+HIDING = re.compile(r"<!--|<(script|style|noscript|template)\b", I)
+ENDINGS = {"": re.compile("-->"), **{k: re.compile(rf"</{k}\s*>", I) for k in ("script", "style", "noscript", "template")}}
+ONLY_CLOSED = ("noscript", "template")
+HEAD_START = re.compile(r"<head\b", I)
 #: A head ends with its end tag or, where that is left out, before the first thing that can't stand in a head.
 HEAD = re.compile(
     r"<head\b(?:(?!<body\b).)*?</head\s*>"
-    r"|<head\b[^>]*>(?:\s+|<title\b.*?</title\s*>|<(?:base|link|meta)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>)*+", re.DOTALL | re.IGNORECASE)
-BREAKS = re.compile(r"<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre))\b[^>]*>", re.IGNORECASE)
+    r"|<head\b[^>]*>(?:\s+|<title\b.*?</title\s*>|<(?:base|link|meta)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>)*+", re.DOTALL | I)
+BREAKS = re.compile(r"<(?:/?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre))\b[^>]*>?", I)
 TAGS = re.compile(r"</?[a-zA-Z!][^>]*>?")
 SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\s*\n\s*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
-LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
+TITLE_START, TITLE_END = re.compile(r"<title\b", I), re.compile(r"</title", I)
+PAGE_TAG, LANGUAGE = re.compile(r"<html\b[^>]*", I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", I)
+LINK_START, TARGET_START = re.compile(r"<a\b", I), re.compile(r"\bhref\s*=\s*", I)
+TARGET = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)")
+
+
+def shown(page: str) -> str:
+    """The page without comments, scripts and styles, in one pass from start to end."""
+    parts, kept_to, at, never_closed = [], 0, 0, set()
+    while start := HIDING.search(page, at):
+        kind = (start[1] or "").lower()
+        end = None if kind in never_closed else ENDINGS[kind].search(page, start.end())
+        if end is None and kind in ONLY_CLOSED:
+            never_closed.add(kind)
+            at = start.end()
+            continue
+        parts.append(page[kept_to:start.start()])
+        kept_to = at = end.end() if end else len(page)
+    return "".join([*parts, page[kept_to:]])
 
 
 def visible(page: str) -> str:
-    """The page without comments, scripts, styles and head."""
-    return HEAD.sub("", HIDDEN.sub("", page))
+    """The page without comments, scripts, styles and its head."""
+    page = shown(page)
+    start = HEAD_START.search(page)
+    head = start and HEAD.match(page, start.start())
+    return page[:head.start()] + page[head.end():] if head else page
 
 
 def plain_text(page: str) -> str:
@@ -46,13 +71,31 @@ def plain_text(page: str) -> str:
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
 
 
+def links(page: str) -> Iterator[str]:
+    """The targets of all links, in order."""
+    at = 0
+    while start := LINK_START.search(page, at):
+        at = page.find(">", start.end())
+        at = end = len(page) if at < 0 else at
+        target = TARGET_START.search(page, start.end(), end)
+        while target:
+            if value := TARGET.match(page, target.end()):
+                yield html.unescape(value[value.lastindex])
+                at = value.end()
+                break
+            target = TARGET_START.search(page, target.end(), end)
+
+
 def page_metadata(page: str) -> dict:
-    """Title, declared language and link targets in order, from the page without its comments and scripts."""
-    title, language = TITLE.search(page), LANGUAGE.search(page)
+    """Title, declared language and link targets in order; links in comments and scripts don't count."""
+    title, tag = TITLE_START.search(page), PAGE_TAG.search(page)
+    text_start = title and page.find(">", title.end()) + 1
+    title_end = text_start and TITLE_END.search(page, text_start)
+    language = tag and LANGUAGE.search(tag[0])
     return {
-        "title": LINES.sub(" ", html.unescape(title[1])).strip() if title else None,
+        "title": LINES.sub(" ", html.unescape(page[text_start:title_end.start()])).strip() if title_end else None,
         "lang": language[1] if language else None,
-        "links": [html.unescape("".join(m)) for m in LINKS.findall(visible(page))]}
+        "links": list(links(visible(page)))}
 
 
 def digest(data: bytes) -> str:
@@ -68,7 +111,7 @@ def responses(pages: DataFrame, captured: Column | None = None) -> DataFrame:
     """Response records of a page table ``page_id, url, html``.
 
     The table has no protocol headers, so each gets those of a plain successful answer.
-    ``captured`` is the time of capture as a WARC date; without it records have none.
+    ``captured`` is the time of capture as a WARC date, where it is known.
     """
     name = F.sha1(F.concat_ws("\0", F.col("page_id").cast("string"), "url", "html"))
     parts = [F.substring(name, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
@@ -83,13 +126,17 @@ COLUMNS = ("page_id", "record_type", "record_id", "refers_to", "target_uri", "pa
            "content_length", "headers", "content")
 
 
-def derived_records(source: DataFrame) -> DataFrame:
+def derived_records(source: DataFrame, created: dt.datetime | None = None) -> DataFrame:
     """Two records for every row of ``responses``, in the columns of ``COLUMNS``.
 
     ``headers`` is the complete WARC header, with the response's protocol headers in a
     field of the metadata record's content. A null payload is an empty page; a null
-    address or date leaves its header out; copies of a response give copies of records.
+    address leaves its header out; copies of a response give copies of records. Records
+    have the date of their response or, where that is null, the time ``created`` (now,
+    unless given), the same for all.
     """
+    now = (created or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def records(page_id: object, source_id: str, uri: str | None, date: str | None, http: str | None,
                 payload: str | None) -> Iterator[tuple]:
         page = payload or ""
@@ -100,7 +147,7 @@ def derived_records(source: DataFrame) -> DataFrame:
             block = content.encode()
             fields = {
                 "WARC-Type": kind, "WARC-Record-ID": record_id(source_id, kind), "WARC-Refers-To": source_id,
-                "WARC-Target-URI": uri and re.sub(r"[\r\n]+", " ", uri), "WARC-Date": date,
+                "WARC-Target-URI": uri and re.sub(r"[\r\n]+", " ", uri), "WARC-Date": date or now,
                 "WARC-Source-Payload-Digest": payload_digest, "WARC-Block-Digest": digest(block),
                 "Content-Type": form, "Content-Length": str(len(block))}
             header = "WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
