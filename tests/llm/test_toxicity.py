@@ -47,14 +47,31 @@ def test_without_two_classes_every_score_is_the_same(spark):
 
 def test_nearest_examples_are_exact():
     draw = random.Random(2)
-    vectors = [{t: draw.randrange(1, 5) for t in draw.sample(range(30), draw.randrange(1, 6))} for _ in range(900)]
-    idf = np.array([1 + draw.random() * 3 for _ in range(30)])
-    index = toxicity.LabelledExamples(list(range(900)), vectors, [i % 2 for i in range(900)], idf, 0.1)
-    for query in vectors[:40]:
-        q = index.weigh(query)
-        plain = sorted((sum(w * index.weigh(v).get(t, 0) for t, w in q.items()) for v in vectors), reverse=True)[:25]
-        got = [c for c, _ in index.nearest(query)]
-        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, [x for x in plain if x > 0], strict=True))
+    vectors = []
+    for _ in range(900):
+        terms = np.array(sorted(draw.sample(range(30), draw.randrange(1, 6))), np.int32)
+        weights = np.array([draw.random() + 0.01 for _ in terms])
+        vectors.append((terms, (weights / np.sqrt(weights @ weights)).astype(np.float32)))
+    vectors += vectors[:50] + [(np.empty(0, np.int32), np.empty(0, np.float32))]
+    index = toxicity.BlockMaxIndex(vectors, 30)
+    dense = np.zeros((len(vectors), 30))
+    for row, (terms, weights) in zip(dense, vectors, strict=True):
+        row[terms] = weights
+    for i in [*range(60), 950]:
+        plain = [(-c, at) for c, at in sorted((-round(c, 9), at) for at, c in enumerate(dense @ dense[i]) if c > 0)[:25]]
+        got = index.nearest(*vectors[i], 25)
+        assert [at for _, at in got] == [at for _, at in plain]
+        assert all(math.isclose(a, b, abs_tol=1e-8) for (a, _), (b, _) in zip(got, plain, strict=True))
+
+
+def test_repeated_rows_and_double_labels(spark):
+    """Copies of one text with both labels vote with their mean, and equal texts score alike."""
+    rows = [(i, t) for i, t, _ in corpus(400)] + [(1000 + i, "glorp glorp mild words here") for i in range(300)]
+    labels = [(i, y) for i, _, y in corpus(400)] + [(1000 + i, 1) for i in range(300)] + [(1000, 0), (1000, 0)]
+    docs = spark.createDataFrame([*rows, (None, rows[-1][1]), rows[-1]], "doc_id long, text string")
+    got = toxicity.score_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    copies = {r.score for r in got if r.doc_id is None or r.doc_id >= 1000}
+    assert len(got) == len(rows) + 2 and len(copies) == 1 and copies.pop() > 0.9
 
 
 def test_words_that_only_differ_late_or_are_rare_in_a_text_tell_too(spark):
