@@ -37,6 +37,8 @@ LEAST_DIFFERENCE = 6.0
 #: Shares of words are added up as whole numbers of this fraction, so that sums don't depend on their order.
 SHARE_UNIT = 1_000_000
 TERMS_AT_ONCE = 200_000
+WORDS_REMEMBERED = 200_000
+RESULTS_REMEMBERED = 20_000
 BLOCK = 32
 NEIGHBOURS = 25
 EVIDENCE = 3
@@ -64,22 +66,35 @@ class Vocabulary:
     idf: dict[str, float]
     places: dict[str, int] = field(init=False)
     openings: set[str] = field(init=False)
+    remembered: dict[str, list[int]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         self.places = {term: place for place, term in enumerate(sorted(self.idf))}
         self.openings = {term.rstrip(OPEN)[:SHORTEST] for term in self.idf}
+        self.weights = np.array([self.idf[term] for term in self.places])
+
+    def terms_of(self, word: str) -> list[int]:
+        """The chosen terms that a word stands for."""
+        found = self.remembered.get(word)
+        if found is None:
+            if len(self.remembered) >= WORDS_REMEMBERED:
+                self.remembered.clear()
+            found = self.remembered[word] = [self.places[t] for t in term_counts(Counter([word])) if t and t in self.places]
+        return found
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms in ascending order and their weights; none for a text without words."""
         words = words_of(text)
         if not words:
             return np.empty(0, np.int32), np.empty(0, np.float32)
-        telling = Counter({w: n for w, n in words.items() if w[:SHORTEST] in self.openings})
-        counts = term_counts(telling)
-        counts[ANY_WORD] = words.total()
-        found = sorted((self.places[t], n ** 0.5 * self.idf[t]) for t, n in counts.items() if t in self.places)
-        weights = np.array([w for _, w in found])
-        return np.array([t for t, _ in found], np.int32), (weights / np.sqrt(weights @ weights)).astype(np.float32)
+        counts = {self.places[ANY_WORD]: words.total()}
+        for word, n in words.items():
+            if word[:SHORTEST] in self.openings:
+                for term in self.terms_of(word):
+                    counts[term] = counts.get(term, 0) + n
+        terms = np.array(sorted(counts), np.int32)
+        weights = np.sqrt([counts[t] for t in terms.tolist()]) * self.weights[terms]
+        return terms, (weights / np.sqrt(weights @ weights)).astype(np.float32)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -132,10 +147,12 @@ class BlockMaxIndex:
         first = np.zeros(self.blocks, bool)
         first[np.argsort(-bounds, kind="stable")[:1 + 2 * k // BLOCK]] = True
         open_blocks(first)
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        seen = cosines.reshape(-1, BLOCK)[first].ravel()
+        least = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
         open_blocks(~first & (bounds >= least - 1e-9))
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
         at = np.flatnonzero((cosines >= least - 1e-9) & (cosines > 0))
+        if len(at) > k:
+            at = at[cosines[at] >= np.partition(cosines[at], -k)[-k] - 1e-9]
         at = at[np.lexsort((at, -cosines[at].round(9)))][:k]
         return list(zip(cosines[at].tolist(), at.tolist(), strict=True))
 
@@ -187,7 +204,9 @@ def _term_shares(examples: DataFrame) -> DataFrame:
                 total = max(1, counts[ANY_WORD])
                 for term, n in counts.items():
                     share = n * SHARE_UNIT // total
-                    of_term = sums.setdefault(term, [0, 0, 0, 0])
+                    of_term = sums.get(term)
+                    if of_term is None:
+                        of_term = sums[term] = [0, 0, 0, 0]
                     of_term[0] += 1
                     of_term[1] += share * share
                     of_term[2 + toxic] += share
@@ -260,16 +279,29 @@ class ToxicityVotes:
         """``doc_id, score, evidence`` for every row of ``texts(doc_id, text)``."""
         shared, calibration, base_rate, evidence = self.shared, self.calibration, self.base_rate, evidence_type(self.id_type)
 
-        def judge(text: str | None) -> tuple[float, list[dict]]:
+        def judge(terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[dict]]:
             examples = shared.value
-            near = examples.index.nearest(*examples.vocabulary.vector(text), NEIGHBOURS) if calibration else []
+            near = examples.index.nearest(terms, weights, NEIGHBOURS)
             return (float(np.interp(examples.vote(near), *calibration)) if near else base_rate,
                     [{"doc_id": examples.ids[at], "similarity": c, "examples": int(examples.texts[at]), "toxic": int(examples.toxic[at])}
                      for c, at in near[:EVIDENCE]])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            remembered = {}  # many texts have equal vectors
+
+            def judge_text(text: str | None) -> tuple[float, list[dict]]:
+                if not calibration:
+                    return base_rate, []
+                vector = shared.value.vocabulary.vector(text)
+                key = tuple(x.tobytes() for x in vector)
+                if key not in remembered:
+                    if len(remembered) >= RESULTS_REMEMBERED:
+                        remembered.clear()
+                    remembered[key] = judge(*vector)
+                return remembered[key]
+
             for batch in batches:
-                judged = [judge(t) for t in batch.column(1).to_pylist()]
+                judged = [judge_text(t) for t in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([s for s, _ in judged], pa.float64()),
                      pa.array([e for _, e in judged], to_arrow_type(evidence))], names=["doc_id", "score", "evidence"])
