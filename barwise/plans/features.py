@@ -9,6 +9,7 @@ row, independent of the block formula the Spark jobs use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
 from barwise.plans.bars import CLEAN_BARS_SQL
@@ -96,6 +97,12 @@ SELECT {', '.join(ind.FEATURE_TABLE_COLUMNS)} FROM ({INDICATORS_SQL})
 WHERE {' AND '.join(f'{c} IS NOT NULL' for c in ind.FEATURE_TABLE_COLUMNS)}
 """
 
+MARKET_CONTEXT_SQL = f"""
+SELECT date, count(*) AS symbols, median(return_1d) AS market_return, median(vol_21d) AS market_vol,
+       avg(CASE WHEN price_to_sma50 > 1 THEN 1.0 WHEN price_to_sma50 IS NOT NULL THEN 0.0 END) AS breadth
+FROM ({INDICATORS_SQL}) GROUP BY date
+"""
+
 
 def log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log returns of each symbol's close over 1, 5 and 21 bars."""
@@ -164,6 +171,15 @@ def forward_target(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "date", "target_return", "target_label")
 
 
+def market_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole market on each date: median return and volatility, and the share of symbols above their 50-bar mean."""
+    df = ind.rolling_volatility(ind.log_returns(load_bars(spark, tables_dir), horizons=(1,)))
+    df = ind.price_to_sma(ind.moving_averages(df, windows=(50,)))
+    return df.groupBy("date").agg(
+        F.count(F.lit(1)).alias("symbols"), F.median("return_1d").alias("market_return"), F.median("vol_21d").alias("market_vol"),
+        F.avg((F.col("price_to_sma50") > 1).cast("double")).alias("breadth"))
+
+
 def feature_table(spark: SparkSession, tables_dir: str, horizon: int = 5) -> DataFrame:
     """The complete-row feature table, as a lazy plan (no write)."""
     return ind.build_features(load_bars(spark, tables_dir), horizon)
@@ -176,7 +192,6 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_path: str | No
     Returns the table read back from storage, which cuts the long window
     lineage for the stages that follow.
     """
-    from pyspark.sql import functions as F
     out_path = out_path or work_path(spark, "features")
     checkpoint_root(spark)
     bars = load_bars(spark, tables_dir).checkpoint()
