@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import indicators as ind
+from barwise.operators import labels as lb
 from barwise.plans import backtest, exports, models, portfolio, regimes, scoring, strategy
 from barwise.plans.common import load_bars
 from barwise.sources import store
@@ -50,6 +51,15 @@ def test_scores_of_a_few_bars_do_not_depend_on_the_others(spark, scored):
     assert disagreements(few, scored[1], "regime_label")[1] == 0
 
 
+def test_added_feature_columns_enter_the_models(spark, tmp_path):
+    features = ind.build_features(load_bars(spark, tables_dir(TABLES)))
+    wider = features.withColumn("bar_range", F.col("high") / F.col("low") - 1).checkpoint()
+    scoring.fit_signal_models(wider, n_trees=3).write.parquet(f"{tmp_path}/models")
+    fitted = spark.read.parquet(f"{tmp_path}/models")
+    assert fitted.first().feature_names == [*lb.MODEL_FEATURES, "bar_range"]
+    assert scoring.score_bars(wider, fitted).where("signal IS NOT NULL").count() > 0
+
+
 def test_pooled_regimes_mean_the_same_for_every_symbol(spark):
     found = regimes.pooled_regime_model(spark, tables_dir(TABLES))
     z = regimes.standardized(spark, tables_dir(TABLES))
