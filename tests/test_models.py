@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -250,3 +252,34 @@ def test_tuned_settings_cover_the_grid_and_are_ranked(spark):
         best_first = settings.sort_values("rank").sharpe.dropna()
         assert best_first.is_monotonic_decreasing
     assert set(found.symbol) == {s for s, n in rows.items() if n >= 16}
+
+
+def test_forest_fit_needs_little_memory():
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(2000, 13)), rng.integers(-1, 2, 2000)
+    tracemalloc.start()
+    trees.random_forest(x, y, n_trees=200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6  # growing all trees at once takes 129 MB
+
+
+def test_boosted_trees_of_a_round_grow_together():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(600, 13))
+
+    def calls(n_classes):
+        made = 0
+
+        def count(frame, event, arg):
+            nonlocal made
+            made += event in ("call", "c_call")
+
+        sys.setprofile(count)
+        try:
+            trees.boosted_trees(x, rng.integers(0, n_classes, 600), n_rounds=10)
+        finally:
+            sys.setprofile(None)
+        return made
+
+    assert calls(6) < 2 * calls(2)
