@@ -163,6 +163,16 @@ def regime_segments(df: DataFrame, label: str = "regime_label",
                       "regime_label", "bars")
 
 
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of every row of ``a`` to every row of ``b``, added up one coordinate at a time."""
+    total, d = np.zeros((len(a), len(b))), np.empty((len(a), len(b)))
+    for x, y in zip(a.T, np.ascontiguousarray(b.T)):
+        np.subtract(x[:, None], y, out=d)
+        d *= d
+        total += d
+    return total
+
+
 # --- k-means per symbol -------------------------------------------------------
 
 def kmeans_fit(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 300):
@@ -183,8 +193,7 @@ def kmeans_fit(x: np.ndarray, k: int, seed: int = 42, max_iter: int = 300):
     c = np.array(centers, dtype=float)
     labels = None
     for _ in range(max_iter):
-        dist = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        new = dist.argmin(axis=1)
+        new = squared_distances(x, c).argmin(axis=1)
         if labels is not None and np.array_equal(new, labels):
             break
         labels = new
@@ -273,7 +282,7 @@ SILHOUETTE_SCHEMA = T.StructType([
 ])
 
 
-def silhouette_values(x: np.ndarray, labels: np.ndarray, block: int = 256) -> float | None:
+def silhouette_values(x: np.ndarray, labels: np.ndarray, block: int = 32) -> float | None:
     """Mean silhouette with Euclidean distances, computed in row blocks.
 
     Memory stays at ``block x n`` distances; every pair is counted.
@@ -289,7 +298,8 @@ def silhouette_values(x: np.ndarray, labels: np.ndarray, block: int = 256) -> fl
     total = 0.0
     for lo in range(0, n, block):
         xb = x[lo:lo + block]
-        d = np.sqrt(np.maximum(((xb[:, None, :] - x[None, :, :]) ** 2).sum(axis=2), 0.0))
+        d = squared_distances(xb, x)
+        np.sqrt(d, out=d)
         sums = d @ onehot
         own = inv[lo:lo + block]
         rows = np.arange(len(xb))
@@ -369,8 +379,8 @@ def approx_silhouette(df: DataFrame, zcols: Sequence[str], cluster: str = "clust
         onehot = np.zeros((len(xr), len(ids)))
         onehot[np.arange(len(xr)), inv] = 1.0
         sums = np.vstack([
-            np.sqrt(((xq[lo:lo + 256, None, :] - xr[None, :, :]) ** 2).sum(axis=2)) @ onehot
-            for lo in range(0, len(xq), 256)])
+            np.sqrt(squared_distances(xq[lo:lo + 32], xr)) @ onehot
+            for lo in range(0, len(xq), 32)])
         cnt = onehot.sum(axis=0)
         nq, nk = sums.shape
         return pd.DataFrame({

@@ -74,6 +74,16 @@ def brute_silhouette(x, labels):
     return s.mean()
 
 
+def test_silhouette_keeps_few_distances_at_once():
+    rng = np.random.default_rng(9)
+    x, labels = rng.normal(size=(3000, 4)), rng.integers(0, 3, 3000)
+    tracemalloc.start()
+    rg.silhouette_values(x, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8e6  # 256 rows at once, with the differences of all four coordinates, take 37 MB
+
+
 def test_exact_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(250, 4))
