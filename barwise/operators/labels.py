@@ -107,9 +107,9 @@ def balanced_class_weights(labelled: DataFrame, k: int = 5, keys: Sequence[str]
                         & ((F.col("__i") + 1 - start) % F.col("__m") == 0)
                         & ((F.col("__i") + 1 - start) / F.col("__m") < k),
                         ((F.col("__i") + 1 - start) / F.col("__m")).cast("int") + 1)
-    ends = df.withColumn("__tf", train_fold)
-    last = ends.where(F.col("__i") == F.col("__n") - 1).withColumn("__tf", F.lit(0))
-    cut = ends.where(F.col("__tf").isNotNull()).unionByName(last)
+    # The last row of a series ends fold 0 and no other, so one pass finds all ends.
+    end = F.when(F.col("__i") == F.col("__n") - 1, F.lit(0)).otherwise(train_fold)
+    cut = df.withColumn("__tf", end).where(F.col("__tf").isNotNull())
     long = cut.select(*keys, F.col("__tf").alias("fold"), F.col("__i"),
                       F.explode(F.array(*[F.struct(F.lit(c).alias("target"),
                                                    F.col(f"__c{c + 1}").alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barwise.plans import backtest as bt
 from barwise.plans import bars as pb
 from barwise.plans import features as pf
+from barwise.plans import models as pm
 from barwise.plans.common import load_bars
 from table_checks import tables_dir
 
@@ -41,6 +42,10 @@ def test_backtest_report_reuses_the_symbol_partitioning(spark):
     assert len(exchanges) == 2, exchanges
 
 
+def test_class_weights_compute_the_features_once(spark):
+    assert plan_of(pm.balanced_class_weights(spark, tables_dir("sf0.001"))).count("FileScan parquet") == 1
+
+
 def test_setting_filters_reach_the_scan(spark):
     wanted = (F.col("symbol") == "ZVBX") & F.col("date").between(dt.date(2015, 1, 1), dt.date(2023, 12, 31))
     df = load_bars(spark, tables_dir("sf0.001")).where(wanted)
