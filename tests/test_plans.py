@@ -36,6 +36,10 @@ def test_feature_table_shuffles_raw_rows_once_and_bars_once(spark):
     assert any("hashpartitioning(symbol" in e for e in exchanges)
 
 
+def test_indicators_share_their_passes_over_the_rows(spark):
+    assert plan_of(pf.feature_table(spark, tables_dir("sf0.001"))).count("Window [") <= 13
+
+
 def test_backtest_report_reuses_the_symbol_partitioning(spark):
     plan = plan_of(bt.strategy_performance_report(spark, tables_dir("sf0.001")))
     exchanges = [line for line in plan.split("\n") if "Exchange" in line]
