@@ -293,3 +293,9 @@ def test_boosted_trees_of_a_round_grow_together():
         return made
 
     assert calls(6) < 2 * calls(2)
+
+
+def test_stages_of_the_training_matrix_keep_within_the_cache_of_generated_classes(spark):
+    plan = pm.matrix(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    windows = [part.count("- Window ") for part in plan.split("- Exchange ")]
+    assert sum(windows) > 8 >= max(windows)
