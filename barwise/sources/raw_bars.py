@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.windows import nan_to_null, ratio
+from barwise.functions.windows import nan_to_null, ratio, spread_by_key
 
 RAW_COLUMNS = ("fetch_id", "ticker", "bar_date", "open", "high", "low", "close",
                "adj_close", "volume", "fetched_at")
@@ -137,10 +137,14 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
 def incomplete_bar_counts(raw: DataFrame) -> DataFrame:
     """Per ticker: distinct delivered rows, those dropped as incomplete, and
-    dates for which no delivered row is complete."""
-    rows = (raw_rows(raw)
-            .groupBy("ticker", "bar_date", "fetch_id")
-            .agg(F.max(is_complete().cast("int")).alias("ok")))
+    dates for which no delivered row is complete.
+
+    Hardly any rows are copies, so each task keeps nearly all it reads in memory. The rows
+    are spread by bar once, for both steps, into parts that Spark does not merge.
+    """
+    rows = (spread_by_key(raw_rows(raw).select("ticker", "bar_date", "fetch_id", is_complete().cast("int").alias("ok")),
+                          ("ticker", "bar_date"))
+            .groupBy("ticker", "bar_date", "fetch_id").agg(F.max("ok").alias("ok")))
     per_date = (rows.groupBy("ticker", "bar_date")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(1 - F.col("ok")).alias("bad"),

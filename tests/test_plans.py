@@ -69,3 +69,13 @@ def test_settings_meet_only_bars_of_their_symbol(spark):
     for df in (pb.select_bars(spark, tables_dir("sf0.001")), bt.config_sweep_report(spark, tables_dir("sf0.001"))):
         plan = plan_of(df)
         assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def merged_exchanges(df) -> list[str]:
+    """Shuffles whose parts Spark may merge by their compressed size, so that a task's rows grow with the table."""
+    return [line for line in plan_of(df).split("\n") if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]
+
+
+def test_counting_incomplete_bars_keeps_raw_rows_spread(spark):
+    counts = merged_exchanges(pb.incomplete_bar_counts(spark, tables_dir("sf0.001")))
+    assert len(counts) == 1 and "bar_date" not in counts[0] and "fetch_id" not in counts[0], counts
