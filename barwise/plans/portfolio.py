@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.windows import KEY, TIME, running, series_window
+from barwise.functions.windows import KEY, TIME, running, series_window, spread_by_key
 from barwise.operators import performance as perf
 from barwise.operators import positions as pos
 from barwise.plans.backtest import BACKTEST_RESULTS_SQL, stand_in_results, stand_ins
@@ -83,9 +83,12 @@ def regime_persistence_backtest(spark: SparkSession, tables_dir: str, out_path:
 
 
 def compare_held_regimes(labels: DataFrame) -> DataFrame:
-    """Backtest ``regime_label`` and ``held_label`` of the same bars and put the figures side by side."""
+    """Backtest ``regime_label`` and ``held_label`` of the same bars and put the figures side by side.
+
+    Every step is by symbol, so the rows are spread once, before they double, into parts that Spark does not merge.
+    """
     keys = (KEY, "held")
-    both = labels.select(KEY, TIME, "return_1d", "signal", F.explode(F.array(
+    both = spread_by_key(labels).select(KEY, TIME, "return_1d", "signal", F.explode(F.array(
         F.struct(F.lit(False).alias("held"), F.col("regime_label")),
         F.struct(F.lit(True).alias("held"), F.col("held_label").alias("regime_label")))).alias("v")).select("*", "v.*").drop("v")
     results = pos.backtest(both, keys=keys).withColumn(

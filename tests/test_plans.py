@@ -10,6 +10,7 @@ from barwise.plans import backtest as bt
 from barwise.plans import bars as pb
 from barwise.plans import features as pf
 from barwise.plans import models as pm
+from barwise.plans import portfolio
 from barwise.plans.common import load_bars
 from table_checks import tables_dir
 
@@ -79,3 +80,10 @@ def merged_exchanges(df) -> list[str]:
 def test_counting_incomplete_bars_keeps_raw_rows_spread(spark):
     counts = merged_exchanges(pb.incomplete_bar_counts(spark, tables_dir("sf0.001")))
     assert len(counts) == 1 and "bar_date" not in counts[0] and "fetch_id" not in counts[0], counts
+
+
+def test_comparing_held_regimes_keeps_bars_spread(spark):
+    labels = spark.createDataFrame([], "symbol string, date date, return_1d double, signal int, regime_label string, held_label string")
+    labels = labels.union(spark.range(5).selectExpr(
+        "'A'", "date_add(date'2024-01-01', int(id))", "0.01", "1", "'Bull'", "'Bull'"))
+    assert not merged_exchanges(portfolio.compare_held_regimes(labels))
