@@ -96,11 +96,14 @@ def seam_free_bars(raw: DataFrame) -> DataFrame:
     A download's own previous bar is found by a window over that download. The latest of
     these dates is the symbol's previous date exactly if a download links the two, so one
     row per date is left before anything is ordered by symbol.
+
+    Rows are spread by download and then by date, into parts that Spark does not merge, so
+    that a task's share stays small in large tables.
     """
     download = Window.partitionBy("ticker", "fetch_id").orderBy("bar_date")
-    rows = (rb.distinct_rows(raw).where(rb.is_complete() & (F.col("adj_close") > 0))
+    rows = (rb.distinct_rows(spread_by_key(rb.raw_rows(raw), ("fetch_id",))).where(rb.is_complete() & (F.col("adj_close") > 0))
             .withColumns({"__before": F.lag("bar_date").over(download), "__from": F.lag("adj_close").over(download)}))
-    days = rows.groupBy(F.col("ticker").alias(KEY), F.col("bar_date").alias(TIME)).agg(
+    days = spread_by_key(rows, ("ticker", "bar_date")).groupBy(F.col("ticker").alias(KEY), F.col("bar_date").alias(TIME)).agg(
         F.max(F.struct("fetched_at", "fetch_id", "adj_close", "volume")).alias("__kept"),
         F.max(F.when(F.col("__before").isNotNull(),
                      F.struct("__before", "fetched_at", "fetch_id", "adj_close", "__from"))).alias("__link"))

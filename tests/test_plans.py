@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barwise.plans import backtest as bt
 from barwise.plans import bars as pb
+from barwise.plans import deliveries
 from barwise.plans import features as pf
 from barwise.plans import models as pm
 from barwise.plans import portfolio
@@ -82,6 +83,11 @@ def test_counting_incomplete_bars_keeps_raw_rows_spread(spark):
     assert len(counts) == 1 and "bar_date" not in counts[0] and "fetch_id" not in counts[0], counts
 
 
+def test_seam_free_history_keeps_deliveries_spread(spark):
+    raw = spark.read.parquet(f"{tables_dir('sf0.001')}/raw_bars.parquet")
+    assert not merged_exchanges(deliveries.seam_free_bars(raw))
+
+
 def test_comparing_held_regimes_keeps_bars_spread(spark):
     labels = spark.createDataFrame([], "symbol string, date date, return_1d double, signal int, regime_label string, held_label string")
     labels = labels.union(spark.range(5).selectExpr(
