@@ -13,6 +13,8 @@ from barwise.plans import features as pf
 from barwise.plans import models as pm
 from barwise.plans import portfolio
 from barwise.plans.common import load_bars
+from barwise.sources import raw_bars as rb
+from barwise.sources.raw_bars import PRICE_COLUMNS
 from table_checks import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -78,18 +80,35 @@ def merged_exchanges(df) -> list[str]:
     return [line for line in plan_of(df).split("\n") if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]
 
 
+def made_up_deliveries(spark):
+    """Five complete bars of one download, made up for the test."""
+    prices = ", ".join(f"{c} double" for c in PRICE_COLUMNS)
+    return spark.createDataFrame(
+        [(7, "A", dt.date(2024, 1, d), *[float(d)] * len(PRICE_COLUMNS), 100, dt.datetime(2024, 2, 1)) for d in range(1, 6)],
+        f"fetch_id long, ticker string, bar_date date, {prices}, volume long, fetched_at timestamp")
+
+
 def test_counting_incomplete_bars_keeps_raw_rows_spread(spark):
-    counts = merged_exchanges(pb.incomplete_bar_counts(spark, tables_dir("sf0.001")))
+    counts = merged_exchanges(rb.incomplete_bar_counts(made_up_deliveries(spark)))
     assert len(counts) == 1 and "bar_date" not in counts[0] and "fetch_id" not in counts[0], counts
 
 
+def test_loading_clean_bars_counts_in_spread_rows(spark, monkeypatch, tmp_path):
+    made_up_deliveries(spark).write.parquet(f"{tmp_path}/raw_bars.parquet")
+    spark.createDataFrame([(7, "A"), (8, "B")], "fetch_id long, ticker string").write.parquet(f"{tmp_path}/bar_fetches.parquet")
+    counted, count = [], rb.incomplete_bar_counts
+    monkeypatch.setattr(rb, "incomplete_bar_counts", lambda raw: counted.append(count(raw)) or counted[-1])
+    assert pb.load_clean_bars(spark, str(tmp_path), f"{tmp_path}/out").count() == 5
+    assert len(counted) == 1 and not any("fetch_id" in line for line in merged_exchanges(counted[0]))
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/incomplete_counts").collect()] == [("A", 5, 0, 0)]
+
+
 def test_seam_free_history_keeps_deliveries_spread(spark):
-    raw = spark.read.parquet(f"{tables_dir('sf0.001')}/raw_bars.parquet")
-    assert not merged_exchanges(deliveries.seam_free_bars(raw))
+    assert not merged_exchanges(deliveries.seam_free_bars(made_up_deliveries(spark)))
 
 
 def test_comparing_held_regimes_keeps_bars_spread(spark):
-    labels = spark.createDataFrame([], "symbol string, date date, return_1d double, signal int, regime_label string, held_label string")
-    labels = labels.union(spark.range(5).selectExpr(
-        "'A'", "date_add(date'2024-01-01', int(id))", "0.01", "1", "'Bull'", "'Bull'"))
+    labels = spark.createDataFrame(
+        [("A", dt.date(2024, 1, d), 0.01, 1, "Bull", "Bull") for d in range(1, 6)],
+        "symbol string, date date, return_1d double, signal int, regime_label string, held_label string")
     assert not merged_exchanges(portfolio.compare_held_regimes(labels))
